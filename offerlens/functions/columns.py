@@ -77,7 +77,7 @@ def form_date(c) -> Column:
     """Date typed into the form: exactly YYYY-MM-DD naming a real day, else null."""
     text = F.trim(_col(c))
     return F.when(text.rlike("\\A[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_local_datetime(c) -> Column:

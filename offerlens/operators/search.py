@@ -115,8 +115,7 @@ def refresh_candidates(offers: DataFrame, as_of, max_age_hours: float = 24.0) ->
     current = (searches(offers)
                .where((F.col("fetched_at") <= as_of_col)
                       & (F.col("departure_date") >= F.to_date(as_of_col))))
-    age = (F.unix_micros(as_of_col.cast("timestamp")) -
-           F.unix_micros(F.col("fetched_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    age = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), as_of_col) / F.lit(3_600_000_000.0)
     return (newest_search(current, SEARCH_VALUES)
             .withColumn("age_hours", age)
             .where(F.col("age_hours") > F.lit(float(max_age_hours))))
