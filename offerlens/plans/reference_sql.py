@@ -77,3 +77,35 @@ valid_requests AS (
 def with_ctes(*blocks: str) -> str:
     """Join CTE blocks into one WITH clause."""
     return "WITH " + ",\n".join(b.strip() for b in blocks) + "\n"
+
+
+# Response files classified and parsed (DuckDB's json_transform for the offers).
+OFFER_JSON_SHAPE = ('{"id":"VARCHAR","price":{"grandTotal":"VARCHAR","currency":"VARCHAR"},'
+                    '"itineraries":[{"segments":[{"departure":{"at":"VARCHAR"},'
+                    '"arrival":{"at":"VARCHAR"},"operating":{"carrierCode":"VARCHAR"}}]}]}')
+
+RESPONSE_OFFERS = f"""
+files AS (
+  SELECT search_id, request_id, received_at, path, body,
+         CASE WHEN length(body) = 0 THEN 'empty'
+              WHEN NOT json_valid(body) THEN 'rejected' ELSE 'readable' END AS status
+  FROM offer_responses WHERE suffix(path, '.json')
+),
+parsed AS (
+  SELECT search_id, request_id, received_at, path,
+         CASE WHEN json_type(body) = 'ARRAY' THEN json_transform(body, '[{OFFER_JSON_SHAPE}]')
+              WHEN json_type(body) = 'OBJECT' THEN [json_transform(body, '{OFFER_JSON_SHAPE}')]
+         END AS offers
+  FROM files WHERE status = 'readable'
+),
+response_offers AS (
+  SELECT search_id, request_id, received_at AS fetched_at,
+         nullif(regexp_extract(path, '(?:^|/)origin=([^/]*)/', 1), '') AS origin,
+         nullif(regexp_extract(path, '(?:^|/)destination=([^/]*)/', 1), '') AS destination,
+         TRY_CAST(regexp_extract(path, '(?:^|/)departure_date=([^/]*)/', 1) AS DATE) AS departure_date,
+         TRY_CAST(regexp_extract(path, '(?:^|/)adults=([^/]*)/', 1) AS INTEGER) AS adults,
+         CAST(pos - 1 AS INTEGER) AS offer_pos,
+         offers[pos].id AS id, offers[pos].price AS price, offers[pos].itineraries AS itineraries
+  FROM (SELECT *, unnest(range(1, len(offers) + 1)) AS pos FROM parsed)
+)
+"""
