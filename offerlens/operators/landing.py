@@ -61,10 +61,19 @@ def merge_offers(stored: DataFrame, files: DataFrame) -> DataFrame:
     kept. Copies are removed by key, so landing the same files twice, or again
     after a stop, gives the same table.
     """
-    rows = (stored.unionByName(response_offers(files, stored.schema))
-            .dropDuplicates(["search_id", "offer_pos"]))
+    return merge_landed(stored, response_offers(files, stored.schema), landed_searches(files))
+
+
+def merge_landed(stored: DataFrame, new_rows: DataFrame, new_searches: DataFrame) -> DataFrame:
+    """Merge landed offer rows and searches into stored offers (see :func:`merge_offers`).
+
+    The newest search per request is chosen on the search-level table (one row
+    per search); the offer rows only meet it in a semi-join on
+    (request_id, search_id), which the planner broadcasts when it is small.
+    """
+    rows = stored.unionByName(new_rows).dropDuplicates(["search_id", "offer_pos"])
     searches = (stored.select("search_id", "request_id", "fetched_at")
-                .unionByName(landed_searches(files))
+                .unionByName(new_searches.select("search_id", "request_id", "fetched_at"))
                 .where(F.col("request_id").isNotNull())
                 .distinct())
     newest = newest_search(searches, ["request_id"]).select("request_id", "search_id")

@@ -36,9 +36,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     Codes lose surrounding blanks and have a-z upper-cased; the date must be
     exactly YYYY-MM-DD and a real day; a null traveller count means 1. reason
     names the first failing check (origin, destination, departure_date, adults)
-    and is null for a valid request. All of it is per-row and runs map-side.
+    and is null for a valid request. Copies of a logged row are removed first.
     """
-    norm = requests.distinct().select(
+    return check_requests(requests.distinct())
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Normalise and check every row as it is (per-row only, so it also runs on
+    a stream); see :func:`validate_requests`."""
+    norm = requests.select(
         "request_id", "session_id", "requested_at",
         form_code(F.col("origin")).alias("origin"),
         form_code(F.col("destination")).alias("destination"),

@@ -17,7 +17,12 @@ SUMMARY = ["search_id", "offer_id", "offer_pos", "departure", "arrival",
 
 
 def summarize_offers(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
-    """One summary row per distinct (search_id, offer_pos).
+    """One summary row per distinct (search_id, offer_pos); see :func:`summarize_rows`."""
+    return summarize_rows(offers, keep, **extra).distinct()
+
+
+def summarize_rows(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
+    """Summary of every offer row as it is (per-row only, no shuffle).
 
     An offer yields a row only when its id is set and it has at least one segment
     entry. departure and arrival are the smallest and largest leg times as text,
@@ -26,8 +31,7 @@ def summarize_offers(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
     legs has one stop), price the label ``grandTotal || currency``.
 
     ``keep`` names offer-row columns to carry along (the route of the search, for
-    example) and ``extra`` adds named expressions over the offer row; both pass
-    through the copy removal.
+    example) and ``extra`` adds named expressions over the offer row.
     """
     segs = all_segments("itineraries")
     carried = list(keep) + list(extra)
@@ -46,7 +50,7 @@ def summarize_offers(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
             "price", *carried,
         )
     )
-    return reduced.distinct()
+    return reduced
 
 
 def offer_parts(offers: DataFrame) -> DataFrame:

@@ -43,3 +43,21 @@ def view_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offer_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response files waiting to be landed: path and body text per file."""
     return read_table(spark, tables_dir, "offer_responses", schema.RESPONSE_FILE)
+
+
+def stream_folder(spark: SparkSession, folder: str, layout, pattern: str = "*.parquet",
+                  files_per_batch: int | None = None) -> DataFrame:
+    """A folder of Parquet files read as a stream, oldest files first.
+
+    New files landing in the folder are picked up by later micro-batches;
+    ``files_per_batch`` bounds the size of one micro-batch.
+    """
+    reader = spark.readStream.schema(layout).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, layout) -> DataFrame:
+    """One stored table of a tables folder read as a stream."""
+    return stream_folder(spark, tables_dir, layout, pattern=f"{name}.parquet")
