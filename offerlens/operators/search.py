@@ -42,7 +42,7 @@ def search_flights(offers: DataFrame, origin: str, destination: str, departure_d
     if origin is None:
         return ordering.page_slice(summary.summarize_offers(offers.limit(0)), page, size)
     matching = filter_offers(offers, origin, destination, departure_date, adults)
-    return ordering.page_slice(summary.summarize_offers(matching), page, size,
+    return ordering.page_slice(summary.summarize_offers_by_search(matching), page, size,
                                column=sort_by, ascending=ascending)
 
 
@@ -88,7 +88,7 @@ def answer_requests(requests: DataFrame, offers: DataFrame,
                 .join(newest, SEARCH_VALUES, "inner")
                 .select("request_id", "search_id"))
     wanted = offers.join(newest.select("search_id"), "search_id", "left_semi")
-    page = ordering.first_page(summary.summarize_offers(wanted), size=size)
+    page = ordering.first_page(summary.summarize_offers_by_search(wanted), size=size)
     return (answered.join(page, "search_id", "inner")
             .select("request_id", "row_pos", "search_id", "offer_id", "offer_pos",
                     "departure", "arrival", "carrier", "stops", "price"))

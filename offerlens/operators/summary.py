@@ -21,6 +21,15 @@ def summarize_offers(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
     return summarize_rows(offers, keep, **extra).distinct()
 
 
+def summarize_offers_by_search(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
+    """Like :func:`summarize_offers`, with the rows clustered by search_id.
+
+    For per-search ordering and paging: the one exchange on search_id serves
+    both the copy removal and the per-search windows that follow.
+    """
+    return summarize_rows(offers, keep, **extra).repartition("search_id").distinct()
+
+
 def summarize_rows(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
     """Summary of every offer row as it is (per-row only, no shuffle).
 

@@ -13,12 +13,13 @@ PAGE_COLUMNS = ["search_id", "row_pos", "offer_id", "offer_pos", "departure", "a
 
 
 def _summaries(spark: SparkSession, tables_dir: str, keep=(), **extra) -> DataFrame:
-    return summary.summarize_offers(stored_offers(spark, tables_dir), keep, **extra)
+    """Summaries clustered by search, for the per-search ordering jobs."""
+    return summary.summarize_offers_by_search(stored_offers(spark, tables_dir), keep, **extra)
 
 
 def summarize_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored offer reduced to one summary row."""
-    return _summaries(spark, tables_dir).select(*SUMMARY_COLUMNS)
+    return summary.summarize_offers(stored_offers(spark, tables_dir)).select(*SUMMARY_COLUMNS)
 
 
 SUMMARIZE_OFFERS_SQL = with_ctes(OFFER_SEGMENTS) + """
@@ -317,7 +318,8 @@ FROM summary GROUP BY search_id
 
 def display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summaries as the five labelled text columns of the result table."""
-    return presentation.display_columns(_summaries(spark, tables_dir))
+    return presentation.display_columns(
+        summary.summarize_offers(stored_offers(spark, tables_dir)))
 
 
 DISPLAY_COLUMNS_SQL = with_ctes(OFFER_SEGMENTS) + """

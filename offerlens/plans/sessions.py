@@ -8,7 +8,7 @@ from offerlens.sources import tables
 
 
 def _summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.summarize_offers(tables.stored_offers(spark, tables_dir))
+    return summary.summarize_offers_by_search(tables.stored_offers(spark, tables_dir))
 
 
 def append_results(spark: SparkSession, tables_dir: str) -> DataFrame:
