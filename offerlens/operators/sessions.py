@@ -209,9 +209,13 @@ def replay_table_view(actions: DataFrame, summaries: DataFrame,
                   "session_id", "action_id", "action_at", F.lit("search").alias("action"),
                   F.lit(None).cast("int").alias("column_index"), "batch_pos")))
     # Both inputs derive from the same click table; fresh names keep the
-    # co-group keys unambiguous.
-    clicks = clicks.select(*[F.col(c).alias(c) for c in clicks.columns])
-    table = table.select(*[F.col(c).alias(c) for c in table.columns])
+    # co-group keys unambiguous. A fixed partition count on both sides keeps
+    # adaptive execution from folding the replay into a few Python tasks.
+    parts = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clicks = clicks.select(*[F.col(c).alias(c) for c in clicks.columns]).repartition(
+        parts, "session_id")
+    table = table.select(*[F.col(c).alias(c) for c in table.columns]).repartition(
+        parts, "session_id")
 
     return (table.groupBy("session_id")
             .cogroup(clicks.groupBy("session_id"))
