@@ -11,7 +11,7 @@ partition before the exchange. Exact medians count values first (see
 from pyspark.sql import DataFrame, Window, functions as F
 
 from offerlens.functions import all_segments, amount, is_local_datetime
-from offerlens.operators.percentiles import exact_median
+from offerlens.operators.percentiles import median_from_counts
 from offerlens.operators.summary import summarize_offers
 
 ROUTE = ["origin", "destination"]
@@ -40,8 +40,9 @@ def route_price_stats(priced: DataFrame) -> DataFrame:
 
 
 def route_price_median(priced: DataFrame) -> DataFrame:
-    """Exact median amount per route and currency."""
-    return (exact_median(priced, [*ROUTE, "currency"], "amount")
+    """Exact median amount per route and currency (amounts are cents, so a
+    route reduces to its distinct amounts before ranking)."""
+    return (median_from_counts(priced, [*ROUTE, "currency"], "amount")
             .select(*ROUTE, "currency", F.col("n").alias("offers"),
                     F.col("median").cast("decimal(18,3)").alias("median_amount")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from offerlens import schema
 from offerlens.operators import requests as req
-from offerlens.operators.percentiles import exact_median, nearest_rank
+from offerlens.operators.percentiles import exact_median, median_from_counts, nearest_rank
 
 AT = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -75,3 +75,18 @@ def test_nearest_rank_and_median(spark):
     assert med == {"a": 3.0, "b": 7.0}
     even = amounts.where("NOT (g = 'a' AND v = 3)")
     assert {r.g: float(r.median) for r in exact_median(even, ["g"], "v").collect()}["a"] == 3.0
+    assert {r.g: float(r.median) for r in median_from_counts(even, ["g"], "v").collect()}["a"] == 3.0
+
+
+def test_banded_percentiles_equal_a_full_sort(spark):
+    import random
+    rng = random.Random(7)
+    rows = [("hot", float(rng.randint(0, 10**6))) for _ in range(20000)]
+    rows += [("cold", float(v)) for v in (3, 1, 2)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.p10, r.p50, r.p90) for r in nearest_rank(df, ["g"], "v", [10, 50, 90], 100).collect()}
+    for g in ("hot", "cold"):
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        want = tuple(vals[-(-p * n // 100) - 1] for p in (10, 50, 90))
+        assert got[g] == (n,) + want
