@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from offerlens.functions import all_segments, amount, is_local_datetime
 from offerlens.operators.percentiles import median_from_counts
+from offerlens.operators.requests import LEAD_BUCKETS
 from offerlens.operators.summary import summarize_offers
 
 ROUTE = ["origin", "destination"]
@@ -136,3 +137,59 @@ def multi_carrier_offers(offers: DataFrame) -> DataFrame:
             .where(F.size("carrier_list") >= 2)
             .select("search_id", "offer_pos", F.size("carrier_list").alias("carriers"),
                     "carrier_list"))
+
+
+def route_demand_supply(valid: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per route: what users ask for against what is stored.
+
+    requests counts valid requests, answered those whose route, date and
+    travellers have at least one stored search, searches and offers the stored
+    searches and distinct stored offers. Routes appear if either side has them;
+    answered_share is null for routes nobody requested.
+    """
+    searched = offers.select("origin", "destination", "departure_date", "adults").distinct()
+    flagged = (valid.join(searched.withColumn("_stored", F.lit(True)),
+                          ["origin", "destination", "departure_date", "adults"], "left"))
+    demand = (flagged.groupBy(*ROUTE)
+              .agg(F.count(F.lit(1)).alias("requests"),
+                   F.count_if(F.coalesce("_stored", F.lit(False))).alias("answered")))
+    supply = (offers.select(*ROUTE, "search_id", "offer_pos").distinct()
+              .groupBy(*ROUTE)
+              .agg(F.count_distinct("search_id").alias("searches"),
+                   F.count(F.lit(1)).alias("offers")))
+    zero = F.lit(0).cast("bigint")
+    return (demand.join(supply, ROUTE, "full")
+            .select(*ROUTE,
+                    F.coalesce("requests", zero).alias("requests"),
+                    F.coalesce("answered", zero).alias("answered"),
+                    F.coalesce("searches", zero).alias("searches"),
+                    F.coalesce("offers", zero).alias("offers"))
+            .withColumn("answered_share",
+                        F.when(F.col("requests") > 0, F.col("answered") / F.col("requests"))))
+
+
+def cheapest_fare_by_lead_time(offers: DataFrame) -> DataFrame:
+    """How the cheapest fare of a search depends on how far ahead it was fetched.
+
+    Per search: its lowest numeric amount per currency, and its lead time (days
+    from the fetch day to the departure date) in the buckets of the request
+    lead-time report. Per bucket and currency: searches, lowest cheapest fare and
+    the exact median of the searches' cheapest fares. Searches fetched after the
+    departure day are left out.
+    """
+    lead = F.datediff("departure_date", F.to_date("fetched_at"))
+    bucket = None
+    for name, low, high in LEAD_BUCKETS:
+        test = lead >= low if high is None else lead.between(low, high)
+        bucket = F.when(test, name) if bucket is None else bucket.when(test, name)
+    cheapest = (priced_summaries(offers, "departure_date", "fetched_at")
+                .groupBy("search_id", "currency", "departure_date", "fetched_at")
+                .agg(F.min("amount").alias("cheapest"))
+                .withColumn("bucket", bucket)
+                .where(F.col("bucket").isNotNull()))
+    counts = (cheapest.groupBy("bucket", "currency")
+              .agg(F.count(F.lit(1)).alias("searches"), F.min("cheapest").alias("min_amount")))
+    medians = (median_from_counts(cheapest, ["bucket", "currency"], "cheapest")
+               .select("bucket", "currency",
+                       F.col("median").cast("decimal(18,3)").alias("median_cheapest")))
+    return counts.join(medians, ["bucket", "currency"])

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import stats
-from offerlens.plans.reference_sql import OFFER_SEGMENTS, with_ctes
-from offerlens.sources.tables import stored_offers
+from offerlens.operators.requests import valid_requests
+from offerlens.plans.reference_sql import OFFER_SEGMENTS, VALID_REQUESTS, with_ctes
+from offerlens.sources.tables import search_requests, stored_offers
 
 PRICED = with_ctes(OFFER_SEGMENTS) + """,
 priced AS (SELECT * FROM summary WHERE price IS NOT NULL AND amount IS NOT NULL)
@@ -151,3 +152,55 @@ codes AS (
 SELECT search_id, offer_pos, CAST(len(carrier_list) AS INTEGER) AS carriers, carrier_list
 FROM codes WHERE len(carrier_list) >= 2
 """
+
+
+def route_demand_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route: valid requests, requests a stored search answers, stored searches
+    and offers."""
+    return stats.route_demand_supply(valid_requests(search_requests(spark, tables_dir)),
+                                     stored_offers(spark, tables_dir))
+
+
+ROUTE_DEMAND_SUPPLY_SQL = with_ctes(VALID_REQUESTS) + """,
+searched AS (SELECT DISTINCT origin, destination, departure_date, adults FROM flight_offers),
+demand AS (
+  SELECT origin, destination, count(*) AS requests,
+         count(*) FILTER (WHERE s.origin IS NOT NULL) AS answered
+  FROM valid_requests r
+  LEFT JOIN searched s USING (origin, destination, departure_date, adults)
+  GROUP BY ALL
+),
+supply AS (
+  SELECT origin, destination, count(DISTINCT search_id) AS searches,
+         count(DISTINCT (search_id, offer_pos)) AS offers
+  FROM flight_offers GROUP BY ALL
+)
+SELECT coalesce(d.origin, s.origin) AS origin, coalesce(d.destination, s.destination) AS destination,
+       coalesce(requests, 0) AS requests, coalesce(answered, 0) AS answered,
+       coalesce(searches, 0) AS searches, coalesce(offers, 0) AS offers,
+       CASE WHEN coalesce(requests, 0) > 0 THEN answered / requests END AS answered_share
+FROM demand d FULL JOIN supply s ON d.origin = s.origin AND d.destination = s.destination
+"""
+
+
+def cheapest_fare_by_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest fare per search by how many days ahead of departure it was fetched."""
+    return stats.cheapest_fare_by_lead_time(stored_offers(spark, tables_dir))
+
+
+CHEAPEST_FARE_BY_LEAD_TIME_SQL = PRICED + """,
+cheapest AS (
+  SELECT search_id, currency, departure_date - CAST(fetched_at AS DATE) AS lead,
+         min(amount) AS cheapest
+  FROM priced GROUP BY search_id, currency, departure_date, fetched_at
+),
+bucketed AS (
+  SELECT *, CASE WHEN lead BETWEEN 0 AND 6 THEN '0-6' WHEN lead BETWEEN 7 AND 13 THEN '7-13'
+                 WHEN lead BETWEEN 14 AND 29 THEN '14-29' WHEN lead BETWEEN 30 AND 59 THEN '30-59'
+                 WHEN lead BETWEEN 60 AND 119 THEN '60-119' WHEN lead >= 120 THEN '120+' END AS bucket
+  FROM cheapest
+)
+SELECT bucket, currency, count(*) AS searches, min(cheapest) AS min_amount,
+       CAST(median(CAST(cheapest AS DECIMAL(18,3))) AS DECIMAL(18,3)) AS median_cheapest
+FROM bucketed WHERE bucket IS NOT NULL GROUP BY bucket, currency
+"""

@@ -127,3 +127,10 @@ def test_page_payloads_cover_every_row(spark):
     items = [json.loads(p.payload) for p in pages]
     assert [len(i) for i in items] == [10, 10, 3]
     assert items[0][0]["Departure Date"] == "null" and items[2][2]["Stops"] == "22"
+
+
+def test_append_batches_keeps_duplicates_in_order(six):
+    page = ordering.first_page(six, "price")
+    both = presentation.append_batches(page, page)
+    rows = sorted((r.batch_pos, r.row_pos, r.offer_id) for r in both.collect())
+    assert len(rows) == 12 and rows[0] == (0, 0, "2") and rows[6] == (1, 0, "2")
