@@ -91,6 +91,8 @@ def ingest_responses(stored: DataFrame, files: DataFrame, out_dir: str) -> DataF
     """
     spark = stored.sparkSession
     responses.rejected_responses(files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    (merge_offers(stored, files).write.mode("overwrite").partitionBy("departure_date")
-     .parquet(f"{out_dir}/offers"))
+    # Rebalancing on departure_date gives each task few date folders; adaptive
+    # execution splits a busy date over several tasks.
+    (merge_offers(stored, files).hint("rebalance", "departure_date")
+     .write.mode("overwrite").partitionBy("departure_date").parquet(f"{out_dir}/offers"))
     return spark.read.schema(stored.schema).parquet(f"{out_dir}/offers")

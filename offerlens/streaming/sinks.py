@@ -22,6 +22,11 @@ class BatchLog:
         self.partitions = list(partitions)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        if self.partitions:
+            # Rebalancing on the partition columns gives each task few partition
+            # folders (few files); adaptive execution splits a hot partition
+            # value over several tasks and merges small ones.
+            rows = rows.hint("rebalance", *self.partitions)
         (rows.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partitions, BATCH).parquet(self.path))
