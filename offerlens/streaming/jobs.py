@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from offerlens.operators.landing import landed_searches, merge_landed, response_offers
 from offerlens.operators.requests import check_requests
-from offerlens.operators.search import newest_search
 from offerlens.operators.summary import summarize_rows
 from offerlens.sources import responses
 from offerlens.streaming.sinks import BATCH, BatchLog
@@ -153,17 +152,22 @@ def summary_appender(log: BatchLog):
     """foreachBatch function appending each batch's new offer summaries.
 
     A summary is new when no earlier batch wrote its (search_id, offer_pos).
-    The log is partitioned by fetch day, and copies share the fetch day, so the
-    comparison only reads the days present in the batch (dynamic partition
-    pruning on the join key).
+    The log is partitioned by fetch day and copies share the fetch day, so the
+    earlier rows are first cut to the batch's days with a semi-join on the
+    partition column, which Spark turns into dynamic partition pruning: only
+    those days' folders are read.
     """
     def append(offers: DataFrame, batch_id: int) -> None:
         spark = offers.sparkSession
         rows = (summarize_rows(offers, fetched_day=F.to_date("fetched_at"))
-                .select(*SUMMARY_LOG.fieldNames()).distinct())
-        earlier = log.before(spark, batch_id).select("search_id", "offer_pos", "fetched_day")
+                .select(*SUMMARY_LOG.fieldNames()).distinct()).persist()
+        days = rows.select("fetched_day").distinct()
+        earlier = (log.before(spark, batch_id)
+                   .join(days, "fetched_day", "left_semi")
+                   .select("search_id", "offer_pos", "fetched_day"))
         fresh = rows.join(earlier, ["search_id", "offer_pos", "fetched_day"], "left_anti")
         log.write(fresh, batch_id)
+        rows.unpersist()
 
     return append
 
@@ -205,11 +209,15 @@ def latest_search_upserter(seen: BatchLog, latest: BatchLog):
         spark = offers.sparkSession
         pairs = (offers.where(F.col("request_id").isNotNull())
                  .select(request_bucket(), "request_id", "search_id", "fetched_at").distinct())
-        earlier = seen.before(spark, batch_id).select("bucket", "request_id", "search_id")
+        buckets = pairs.select("bucket").distinct()
+        earlier = (seen.before(spark, batch_id).join(buckets, "bucket", "left_semi")
+                   .select("bucket", "request_id", "search_id"))
         fresh = pairs.join(earlier, ["bucket", "request_id", "search_id"], "left_anti").persist()
         seen.write(fresh, batch_id)
         touched = fresh.select("bucket", "request_id").distinct()
-        previous = (latest.latest(spark, ["request_id"], before=batch_id)
+        previous = (latest.before(spark, batch_id)
+                    .join(touched.select("bucket").distinct(), "bucket", "left_semi"))
+        previous = (latest.newest(previous, ["request_id"])
                     .join(touched, ["bucket", "request_id"], "left_semi"))
         added = (fresh.groupBy("bucket", "request_id")
                  .agg(F.count(F.lit(1)).alias("_added"),
@@ -266,8 +274,3 @@ def merged_offers(stored: DataFrame, searches: BatchLog, offers: BatchLog,
     landed = offers.read(spark).drop(BATCH)
     return merge_landed(stored, landed.select(*stored.columns),
                         searches.read(spark).drop(BATCH))
-
-
-def newest_per_request(searches_df: DataFrame) -> DataFrame:
-    """Newest search per request of a search-level table (helper for readers)."""
-    return newest_search(searches_df.where(F.col("request_id").isNotNull()), ["request_id"])

@@ -45,10 +45,13 @@ class BatchLog:
         """Rows of earlier batches: what a replayed batch must compare against."""
         return self.read(spark).where(F.col(BATCH) < F.lit(int(batch_id)))
 
-    def latest(self, spark: SparkSession, key, before: int | None = None) -> DataFrame:
-        """Current value of a keyed log: per key, the row of the newest batch
-        (only batches before ``before`` when given)."""
-        rows = self.read(spark) if before is None else self.before(spark, before)
+    def latest(self, spark: SparkSession, key) -> DataFrame:
+        """Current value of a keyed log: per key, the row of the newest batch."""
+        return self.newest(self.read(spark), key)
+
+    @staticmethod
+    def newest(rows: DataFrame, key) -> DataFrame:
+        """Per key, the row of the newest batch among ``rows``."""
         w = Window.partitionBy(*key)
         return (rows.withColumn("_newest", F.max(BATCH).over(w))
                 .where(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH))
