@@ -19,18 +19,34 @@ def offer_prices(offers: DataFrame) -> DataFrame:
     )
 
 
+def rename_offer_id(offers: DataFrame) -> DataFrame:
+    """The provider's ``id`` under the working key name ``offer_id``."""
+    return offers.withColumnRenamed("id", "offer_id")
+
+
+def offer_itineraries(offers: DataFrame) -> DataFrame:
+    """The offer key and its itinerary array."""
+    return rename_offer_id(offers).select("search_id", "offer_id", "offer_pos", "itineraries")
+
+
 def explode_itineraries(offers: DataFrame) -> DataFrame:
     """One row per itinerary element with its 0-based position.
 
     A null or empty itinerary list gives no row; a null element gives a row with
     a null ``itinerary``.
     """
-    return offers.select(
-        "search_id", F.col("id").alias("offer_id"), "offer_pos",
+    return offer_itineraries(offers).select(
+        "search_id", "offer_id", "offer_pos",
         F.posexplode("itineraries").alias("itinerary_pos", "itinerary"),
     )
 
 
+def itinerary_segments(itineraries: DataFrame) -> DataFrame:
+    """Each exploded itinerary's segment array (null for a null itinerary)."""
+    return itineraries.select("search_id", "offer_id", "offer_pos", "itinerary_pos",
+                              F.col("itinerary.segments").alias("segments"))
+
+
 def itinerary_table(offers: DataFrame) -> DataFrame:
     """One row per itinerary with the size of its segment list.
 
@@ -51,9 +67,9 @@ def explode_segments(itineraries: DataFrame) -> DataFrame:
 
     A null segment element gives a row with a null ``segment``.
     """
-    return itineraries.select(
+    return itinerary_segments(itineraries).select(
         "search_id", "offer_id", "offer_pos", "itinerary_pos",
-        F.posexplode("itinerary.segments").alias("segment_pos", "segment"),
+        F.posexplode("segments").alias("segment_pos", "segment"),
     )
 
 

@@ -76,3 +76,24 @@ def test_quality_report_counts_defects(spark):
     assert (report.rows, report.offers, report.repeated_rows) == (12, 10, 2)
     assert (report.null_ids, report.repeated_ids, report.no_segments) == (1, 0, 3)
     assert (report.null_prices, report.null_carriers, report.summarised) == (1, 1, 6)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from offerlens.operators import ordering
+    from tests.oracle import data_dir
+    from offerlens.sources import tables
+    offers = tables.stored_offers(spark, data_dir("odd"))
+
+    def run():
+        rows = ordering.sort_results(summary.summarize_offers(offers), "carrier")
+        return sorted(tuple(r) for r in rows.collect())
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and len(one) > 0
