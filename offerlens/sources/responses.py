@@ -26,21 +26,42 @@ OFFERS_JSON = T.ArrayType(schema.OFFER)
 IGNORED, EMPTY, REJECTED, READABLE = "ignored", "empty", "rejected", "readable"
 
 
+def _as_response_files(files: DataFrame) -> DataFrame:
+    """Whole-text file rows as response-file rows (search_id = file name)."""
+    name = F.regexp_extract("path", "([^/]+)$", 1)
+    return files.select(F.regexp_replace(name, "\\.json$", "").alias("search_id"),
+                        F.lit(None).cast("bigint").alias("request_id"),
+                        "received_at", "path", "body")
+
+
+def _file_rows(reader, folder: str) -> DataFrame:
+    return (reader.text(folder, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
+                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                    .alias("received_at")))
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Response files of a landing folder (searched recursively) as path and body.
 
     Each file is one row (whole-text read); search_id is the file name without
-    ``.json``. Other files are listed too and later ignored by their path.
+    ``.json`` and received_at its modification time. Other files are listed too
+    and later ignored by their path. A file with zero bytes gives no row.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(folder)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                     .alias("received_at")))
-    name = F.regexp_extract("path", "([^/]+)$", 1)
-    return files.select(F.regexp_replace(name, "\\.json$", "").alias("search_id"),
-                        F.lit(None).cast("bigint").alias("request_id"),
-                        "received_at", "path", "body")
+    return _as_response_files(_file_rows(spark.read.option("recursiveFileLookup", True), folder))
+
+
+def stream_landing_folder(spark: SparkSession, folder: str,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Response files as they land in a folder, read as a stream.
+
+    Same rows as :func:`read_landing_folder`; progress (which files were
+    taken) is kept by the streaming query's checkpoint.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    return _as_response_files(_file_rows(reader, folder))
 
 
 def classify(files: DataFrame, offer_type: T.DataType = OFFERS_JSON) -> DataFrame:

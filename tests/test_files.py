@@ -139,3 +139,58 @@ def test_landing_replaces_older_searches_and_is_idempotent(spark, scratch):
     def key(df):
         return sorted((r.search_id, r.offer_pos) for r in df.collect())
     assert key(once) == key(twice) == [("other", 0)]
+
+
+def _land(folder, items):
+    base = os.path.join(folder, "origin=AAA", "destination=BBB", "departure_date=2024-03-01",
+                        "adults=1")
+    os.makedirs(base, exist_ok=True)
+    for name, body in items:
+        with open(os.path.join(base, name), "w") as f:
+            f.write(body)
+
+
+def test_landing_folder_reader_matches_table_rows(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    _land(folder, [(f"{sid}.json", body) for sid, body, *_ in FILES[:6]] +
+          [("notes.txt", '{"id":"x"}'), ("partial.json.tmp", '[{"id":"1"}]')])
+    files = responses.read_landing_folder(spark, folder)
+    got = sorted(((r.search_id, r.offer_pos, r.id, r.origin, r.adults)
+                  for r in responses.parse_responses(files).collect()), key=repr)
+    want = sorted(((r.search_id, r.offer_pos, r.id, r.origin, r.adults)
+                   for r in responses.parse_responses(response_files(spark, FILES)).collect()),
+                  key=repr)
+    assert got == want
+    assert [r.search_id for r in responses.rejected_responses(files).collect()] == ["truncated"]
+
+
+def test_landing_folder_stream_lands_every_file_once(spark, scratch):
+    from offerlens.streaming.sinks import BatchLog, run_until_caught_up
+    from offerlens.streaming.jobs import QUARANTINE
+    folder = os.path.join(scratch, "landing")
+    _land(folder, [("a.json", EDGE_RESPONSE), ("bad.json", "[{")])
+    log = BatchLog(os.path.join(scratch, "quarantine"), QUARANTINE)
+    parsed = BatchLog(os.path.join(scratch, "offers"), responses.parse_responses(
+        response_files(spark, FILES[:1])).schema)
+
+    def land(files, batch_id):
+        log.write(responses.rejected_responses(files), batch_id)
+        parsed.write(responses.parse_responses(files), batch_id)
+
+    ckpt = os.path.join(scratch, "ckpt")
+    run_until_caught_up(responses.stream_landing_folder(spark, folder, 1), land, ckpt)
+    _land(folder, [("b.json", '{"id":"9"}')])
+    run_until_caught_up(responses.stream_landing_folder(spark, folder, 1), land, ckpt)
+    offers = parsed.read(spark)
+    assert offers.count() == 11 and offers.select("search_id").distinct().count() == 2
+    assert [r.search_id for r in log.read(spark).collect()] == ["bad"]
+
+
+def test_raw_offers_round_trip(spark, scratch):
+    offers = stored_offers(spark, [("s1", EDGE_RESPONSE)])
+    for fmt in ("parquet", "json"):
+        folder = os.path.join(scratch, fmt)
+        results.write_offers(offers, folder, fmt)
+        back = spark.read.schema(offers.schema).format(fmt).load(folder)
+        assert sorted(map(tuple, back.collect()), key=repr) == \
+            sorted(map(tuple, offers.collect()), key=repr)
