@@ -116,10 +116,15 @@ def search_volume_daily(valid: DataFrame) -> DataFrame:
 def top_routes(valid: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most requested routes; ties by origin then destination."""
     per_route = valid.groupBy("origin", "destination").agg(F.count(F.lit(1)).alias("requests"))
-    ranked = (per_route.orderBy(F.col("requests").desc(), "origin", "destination").limit(k))
-    w = Window.orderBy(F.col("requests").desc(), "origin", "destination")
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"),
-                         "origin", "destination", "requests")
+    # Top-k without a global sort; the k rows are then numbered in one small array.
+    top = per_route.orderBy(F.col("requests").desc(), "origin", "destination").limit(k)
+    ordered = F.sort_array(F.collect_list(F.struct(
+        (-F.col("requests")).alias("_neg"), "origin", "destination", "requests")))
+    return (top.agg(ordered.alias("_top"))
+            .select(F.posexplode("_top").alias("_pos", "_r"))
+            .select((F.col("_pos") + 1).cast("int").alias("rank"),
+                    F.col("_r.origin").alias("origin"), F.col("_r.destination").alias("destination"),
+                    F.col("_r.requests").alias("requests")))
 
 
 def lead_time_histogram(valid: DataFrame) -> DataFrame:
