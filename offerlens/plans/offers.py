@@ -171,6 +171,19 @@ def filter_offers(spark: SparkSession, tables_dir: str, origin: str | None = Non
             .select("search_id", "offer_pos", F.col("id").alias("offer_id")))
 
 
+BUSIEST_SEARCH_VALUES = """
+busiest AS (
+  SELECT origin, destination, departure_date, adults FROM flight_offers
+  GROUP BY ALL ORDER BY count(*) DESC, origin, destination, departure_date, adults LIMIT 1
+)
+"""
+
+FILTER_OFFERS_SQL = with_ctes(BUSIEST_SEARCH_VALUES) + """
+SELECT search_id, offer_pos, id AS offer_id
+FROM flight_offers JOIN busiest USING (origin, destination, departure_date, adults)
+"""
+
+
 def search_flights(spark: SparkSession, tables_dir: str, origin: str | None = None,
                    destination: str | None = None, departure_date=None, adults: int = 1,
                    sort_by: str | None = "price", ascending: bool = True,
@@ -189,6 +202,18 @@ def search_flights(spark: SparkSession, tables_dir: str, origin: str | None = No
                                  ).select(*PAGE_COLUMNS)
 
 
+SEARCH_FLIGHTS_SQL = with_ctes(BUSIEST_SEARCH_VALUES, OFFER_SEGMENTS) + """,
+numbered AS (
+  SELECT s.search_id,
+         CAST(row_number() OVER (PARTITION BY s.search_id
+              ORDER BY lower(coalesce(s.price, 'null')), s.offer_pos) - 1 AS INTEGER) AS row_pos,
+         s.offer_id, s.offer_pos, s.departure, s.arrival, s.carrier, s.stops, s.price
+  FROM summary s JOIN busiest USING (origin, destination, departure_date, adults)
+)
+SELECT * FROM numbered WHERE row_pos < 10
+"""
+
+
 def sort_results(spark: SparkSession, tables_dir: str, column: str = "price",
                  ascending: bool = True) -> DataFrame:
     """Each search's summaries numbered by one column as lower-cased text."""
