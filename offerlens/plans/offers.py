@@ -361,6 +361,15 @@ def encode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presentation.encode_results(_summaries(spark, tables_dir))
 
 
+# Payloads compare as parsed JSON: key order and spacing carry no meaning.
+ENCODE_RESULTS_SQL = with_ctes(OFFER_SEGMENTS) + """
+SELECT search_id, count(*) AS records,
+       CAST(to_json(list({'departure': departure, 'arrival': arrival, 'IATA Code': carrier,
+                          'Stops': stops, 'Price': price} ORDER BY offer_pos)) AS VARCHAR) AS payload
+FROM summary GROUP BY search_id
+"""
+
+
 def decode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows decoded from the per-search payloads that encode_results builds."""
     return presentation.decode_results(
@@ -378,3 +387,19 @@ FROM summary
 def page_payloads(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
     """Every page of every search as a labelled JSON payload."""
     return presentation.page_payloads(_summaries(spark, tables_dir), size)
+
+
+PAGE_PAYLOADS_SQL = with_ctes(OFFER_SEGMENTS) + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY offer_pos) - 1 AS row_pos,
+         count(*) OVER (PARTITION BY search_id) AS n
+  FROM summary
+)
+SELECT search_id, CAST(row_pos // 10 + 1 AS INTEGER) AS page, CAST(ceil(max(n) / 10) AS INTEGER) AS pages,
+       CAST(to_json(list({'Departure Date': coalesce(departure, 'null'),
+                          'Arrival Date': coalesce(arrival, 'null'),
+                          'Airline Code': coalesce(carrier, 'null'),
+                          'Stops': CAST(stops AS VARCHAR),
+                          'Price (EUR)': coalesce(price, 'null')} ORDER BY row_pos)) AS VARCHAR) AS payload
+FROM numbered GROUP BY search_id, row_pos // 10
+"""

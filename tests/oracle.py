@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -58,19 +59,39 @@ def normalise(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
-def spark_rows(df):
-    return normalise(df.collect())
+def _parsed(rows, names, json_columns):
+    if not json_columns:
+        return rows
+    at = [names.index(c) for c in json_columns if c in names]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in at:
+            if r[i] is not None:
+                r[i] = _norm(json.loads(r[i]))
+        out.append(tuple(r))
+    return out
 
 
-def duck_rows(con, sql):
-    return normalise(con.execute(sql).fetchall())
+def spark_rows(df, json_columns=()):
+    return normalise(_parsed(df.collect(), df.columns, json_columns))
 
 
-def assert_same(df, con, sql, columns=None):
+def duck_rows(con, sql, json_columns=()):
+    result = con.execute(sql)
+    names = [d[0] for d in result.description]
+    return normalise(_parsed(result.fetchall(), names, json_columns))
+
+
+# Columns holding JSON text, compared after parsing.
+JSON_COLUMNS = ("payload",)
+
+
+def assert_same(df, con, sql, columns=None, json_columns=JSON_COLUMNS):
     """The Spark rows equal the DuckDB rows as a multiset."""
     if columns is not None:
         assert df.columns == columns, df.columns
-    got, want = spark_rows(df), duck_rows(con, sql)
+    got, want = spark_rows(df, json_columns), duck_rows(con, sql, json_columns)
     if got != want:
         got_set, want_set = set(got), set(want)
         missing = [r for r in want if r not in got_set][:5]

@@ -134,3 +134,15 @@ def test_append_batches_keeps_duplicates_in_order(six):
     both = presentation.append_batches(page, page)
     rows = sorted((r.batch_pos, r.row_pos, r.offer_id) for r in both.collect())
     assert len(rows) == 12 and rows[0] == (0, 0, "2") and rows[6] == (1, 0, "2")
+
+
+def test_search_rejects_page_below_one(spark):
+    from offerlens.operators import search
+    from tests.edge_data import EDGE_RESPONSE, stored_offers
+    offers = stored_offers(spark, [("s1", EDGE_RESPONSE)])
+    with pytest.raises(ValueError):
+        search.search_flights(offers, "AAA", "BBB", "2024-03-01", 1, page=0)
+    page = search.search_flights(offers, "AAA", "BBB", "2024-03-01", 1, sort_by="price")
+    assert [r.offer_id for r in page.orderBy("row_pos").collect()] == ["2", "4", "3", "5", "1", "6"]
+    assert search.search_flights(offers, "AAA", "BBB", "2024-03-01", 1, page=2).count() == 0
+    assert search.search_flights(offers, "aaa", "BBB", "2024-03-01", 1).count() == 0
