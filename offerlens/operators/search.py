@@ -40,7 +40,8 @@ def search_flights(offers: DataFrame, origin: str, destination: str, departure_d
     if page < 1:
         raise ValueError(f"page must be 1 or more, got {page}")
     if origin is None:
-        return ordering.page_slice(summary.summarize_offers(offers.limit(0)), page, size)
+        # No request values (an empty table): an empty page of the right shape.
+        return ordering.page_slice(summary.summarize_offers(offers.where(F.lit(False))), page, size)
     matching = filter_offers(offers, origin, destination, departure_date, adults)
     return ordering.page_slice(summary.summarize_offers_by_search(matching), page, size,
                                column=sort_by, ascending=ascending)

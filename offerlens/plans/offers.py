@@ -165,7 +165,8 @@ def filter_offers(spark: SparkSession, tables_dir: str, origin: str | None = Non
     if origin is None:
         found = busiest_search_values(offers)
         if found is None:
-            return offers.select("search_id", "offer_pos", F.col("id").alias("offer_id")).limit(0)
+            return (offers.where(F.lit(False))
+                    .select("search_id", "offer_pos", F.col("id").alias("offer_id")))
         origin, destination, departure_date, adults = found
     return (search.filter_offers(offers, origin, destination, departure_date, adults)
             .select("search_id", "offer_pos", F.col("id").alias("offer_id")))
