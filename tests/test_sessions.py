@@ -85,3 +85,17 @@ def test_funnel_and_sort_stats(spark):
         (3, 1, 2, 1, 1)
     stats = {r.column_index: (r.sorts, r.sessions) for r in sessions.sort_click_stats(clicks).collect()}
     assert stats == {3: (1, 1), None: (1, 1)}
+
+
+def test_replay_of_searches_only_shows_the_first_page(spark):
+    from offerlens.sources import tables
+    from tests.oracle import data_dir
+    tables_dir = data_dir("sf0.01")
+    searches_only = tables.view_actions(spark, tables_dir).where("action = 'search'")
+    summaries = summary.summarize_offers(tables.stored_offers(spark, tables_dir))
+    view = {(r.session_id, r.row_pos): (r.search_id, r.offer_pos, r.page)
+            for r in sessions.replay_table_view(searches_only, summaries).collect()}
+    table = {(r.session_id, r.row_pos): (r.search_id, r.offer_pos, 1)
+             for r in sessions.append_results(searches_only, summaries)
+             .where("row_pos < 10").collect()}
+    assert view == table and len(view) > 100
