@@ -192,6 +192,9 @@ def offer_quality_report(offers: DataFrame) -> DataFrame:
     Over distinct offers: null ids, ids shared with another offer, offers without
     segment entries, null price labels, summarised offers with a null carrier,
     and summarised offers.
+
+    The narrow per-row flags are clustered by search once; the copy count, the
+    shared-id window and the per-search totals all reuse that one exchange.
     """
     segs = all_segments("itineraries")
     flags = (
@@ -201,25 +204,22 @@ def offer_quality_report(offers: DataFrame) -> DataFrame:
             price_label("price").isNull().alias("null_price"),
             first_carrier(segs).isNull().alias("null_carrier"),
         )
+        .repartition("search_id")
         .groupBy("search_id", "offer_pos", "offer_id", "no_segments", "null_price",
                  "null_carrier")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    shared = (
-        flags.where(F.col("offer_id").isNotNull())
-        .groupBy("search_id", "offer_id").agg(F.count(F.lit(1)).alias("holders"))
-        .where(F.col("holders") > 1)
-        .select("search_id", "offer_id", F.lit(True).alias("shared_id"))
-    )
+    holders = F.count(F.lit(1)).over(Window.partitionBy("search_id", "offer_id"))
+    shared = F.col("offer_id").isNotNull() & (holders > 1)
     summarised = F.col("offer_id").isNotNull() & ~F.col("no_segments")
     return (
-        flags.join(shared, ["search_id", "offer_id"], "left")
+        flags.withColumn("shared_id", shared)
         .groupBy("search_id")
         .agg(
             F.sum("copies").alias("rows"),
             F.count(F.lit(1)).alias("offers"),
             F.count_if(F.col("offer_id").isNull()).alias("null_ids"),
-            F.count_if(F.coalesce(F.col("shared_id"), F.lit(False))).alias("repeated_ids"),
+            F.count_if("shared_id").alias("repeated_ids"),
             F.count_if(F.col("no_segments")).alias("no_segments"),
             F.count_if(F.col("null_price")).alias("null_prices"),
             F.count_if(summarised & F.col("null_carrier")).alias("null_carriers"),
