@@ -194,3 +194,13 @@ def test_raw_offers_round_trip(spark, scratch):
         back = spark.read.schema(offers.schema).format(fmt).load(folder)
         assert sorted(map(tuple, back.collect()), key=repr) == \
             sorted(map(tuple, offers.collect()), key=repr)
+
+
+def test_empty_export_reads_back_empty(spark, scratch):
+    offers = stored_offers(spark, [("s1", EDGE_RESPONSE)])
+    folder = os.path.join(scratch, "export")
+    results.write_results(summary.summarize_offers(offers), folder)
+    results.write_results(summary.summarize_offers(offers.where("false")), folder)
+    back = results.read_results(spark, folder)
+    assert back.count() == 0
+    assert back.columns == ["search_id", "departure", "arrival", "iata_code", "stops", "price"]
