@@ -112,7 +112,9 @@ def refresh_candidates(offers: DataFrame, as_of, max_age_hours: float = 24.0) ->
     Only searches fetched at or before ``as_of`` count, and only departure dates
     on or after the day of ``as_of``.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else str(as_of)
+    # Cast from text, so no time zone shifts the zone-less moment.
+    as_of_col = F.lit(text).cast("timestamp_ntz")
     current = (searches(offers)
                .where((F.col("fetched_at") <= as_of_col)
                       & (F.col("departure_date") >= F.to_date(as_of_col))))
