@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from offerlens import schema
 from offerlens.functions import path_value
+from offerlens.functions.times import wall_clock
 
 OFFERS_JSON = T.ArrayType(schema.OFFER)
 
@@ -37,8 +38,7 @@ def _as_response_files(files: DataFrame) -> DataFrame:
 def _file_rows(reader, folder: str) -> DataFrame:
     return (reader.text(folder, wholetext=True)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"),
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                    .alias("received_at")))
+                    wall_clock(F.col("_metadata.file_modification_time")).alias("received_at")))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

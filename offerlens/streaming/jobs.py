@@ -22,7 +22,7 @@ from offerlens.operators.requests import check_requests
 from offerlens.operators.summary import summarize_rows
 from offerlens.sources import responses
 from offerlens.streaming.sinks import BATCH, BatchLog
-from offerlens.streaming.times import epoch_micros, instant, wall_clock, wall_clock_from_micros
+from offerlens.functions.times import epoch_micros, instant, wall_clock, wall_clock_from_micros
 
 # Lateness bounds of the sources plus one hour of margin: rows up to this late
 # are never dropped; state is kept that long.
