@@ -146,3 +146,11 @@ def test_search_rejects_page_below_one(spark):
     assert [r.offer_id for r in page.orderBy("row_pos").collect()] == ["2", "4", "3", "5", "1", "6"]
     assert search.search_flights(offers, "AAA", "BBB", "2024-03-01", 1, page=2).count() == 0
     assert search.search_flights(offers, "aaa", "BBB", "2024-03-01", 1).count() == 0
+
+
+def test_hiding_columns_keeps_the_order_of_the_rest(six):
+    shown = presentation.display_columns(six)
+    hidden = presentation.visible_columns(shown, ["airline_code", "stops"])
+    assert hidden.columns == ["search_id", "offer_pos", "departure_date", "arrival_date",
+                              "price_eur"]
+    assert presentation.visible_columns(shown).columns == shown.columns
