@@ -78,3 +78,22 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     rows = log.read(spark)
     assert rows.count() == rows.select("search_id", "offer_pos").distinct().count()
     assert rows.where("batch_id > 0").count() == 0
+
+
+def test_burst_gap_of_exactly_thirty_minutes_stays_in_one_burst(spark, scratch):
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 5, 8, 0, 0)
+    # Made-up clicks of one session; the last one is repeated.
+    clicks = [(1, 9, t0), (2, 9, t0 + dt.timedelta(minutes=30)),
+              (3, 9, t0 + dt.timedelta(minutes=60, microseconds=1)),
+              (3, 9, t0 + dt.timedelta(minutes=60, microseconds=1))]
+    rows = [(a, s, at, "sort", 1, None) for a, s, at in clicks]
+    folder = os.path.join(scratch, "clicks")
+    spark.createDataFrame(rows, schema.VIEW_ACTION).coalesce(1).write.parquet(folder)
+    source = tables.stream_folder(spark, folder, schema.VIEW_ACTION)
+    bursts = streams.stream_session_activity(spark, data_dir("sf0.001"),
+                                             out_dir=os.path.join(scratch, "job"), source=source)
+    got = sorted((r.burst_start, r.burst_end, r.actions) for r in bursts.collect())
+    assert got == [(t0, t0 + dt.timedelta(minutes=30), 2),
+                   (t0 + dt.timedelta(minutes=60, microseconds=1),
+                    t0 + dt.timedelta(minutes=60, microseconds=1), 1)]
