@@ -19,7 +19,7 @@ BLOCK = 32
 FILTERS, PATTERNS = 16, 8
 #: Labelled documents that the network learns from at most, and their bytes at most.
 TRAINING_ROWS, TRAINING_BYTES = 4000, 16_384
-EPOCHS, BATCH, RATE = 6, 32, 0.01
+STEPS, BATCH, RATE = 750, 32, 0.01
 #: Scores from here on count as good.
 THRESHOLD = 0.3
 
@@ -110,25 +110,24 @@ class ByteNetwork:
             np.add.at(d_filters[k], (laid[at + k], np.arange(FILTERS)), d_chunks)
         return [d_filters, d_patterns, d_top.sum(axis=0), error @ top, error.sum(keepdims=True)]
 
-    def fit(self, texts: Sequence[str], labels: Sequence[int], epochs: int = EPOCHS, seed: int = 1) -> None:
-        """Adam on shuffled batches, with a falling rate."""
+    def fit(self, texts: Sequence[str], labels: Sequence[int], steps: int = STEPS, seed: int = 1) -> None:
+        """Adam on shuffled batches, with a falling rate; as many steps for few rows as for many."""
         data, bounds = text_buffer(pa.array(texts, pa.string()))
         labels, random = np.array(labels, np.float32), np.random.default_rng(seed)
         values = [self.filters, self.patterns, self.offsets, self.weights, self.bias]
         means, squares = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-        steps, step = epochs * -(-len(labels) // BATCH), 0
-        for _ in range(epochs):
-            order = random.permutation(len(labels))
-            for a in range(0, len(order), BATCH):
-                chosen, step = order[a : a + BATCH], step + 1
-                part = np.concatenate([data[bounds[i] : bounds[i + 1]] for i in chosen])
-                ends = np.concatenate(([0], np.cumsum(np.diff(bounds)[chosen])))
-                rate = RATE * (1 - step / (steps + 1))
-                for v, g, m, s in zip(values, self._gradients(part, ends, labels[chosen]), means, squares):
-                    m += 0.1 * (g - m)
-                    s += 0.01 * (g * g - s)
-                    v -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
-                self._pairs = None
+        order = np.concatenate([random.permutation(len(labels))
+                                for _ in range(-(-steps * BATCH // len(labels)))])
+        for step in range(1, steps + 1):
+            chosen = order[(step - 1) * BATCH : step * BATCH]
+            part = np.concatenate([data[bounds[i] : bounds[i + 1]] for i in chosen])
+            ends = np.concatenate(([0], np.cumsum(np.diff(bounds)[chosen])))
+            rate = RATE * (1 - step / (steps + 1))
+            for v, g, m, s in zip(values, self._gradients(part, ends, labels[chosen]), means, squares):
+                m += 0.1 * (g - m)
+                s += 0.01 * (g * g - s)
+                v -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
+            self._pairs = None
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
