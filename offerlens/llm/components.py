@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     label, so the number of rounds grows with the logarithm of a component's width. Only one
     count a round reaches the driver. Null ends are ignored.
     """
-    both = links.where("a is not null and b is not null").select("a", "b")
-    both = stored(both.union(both.select("b", "a")).distinct(), "links")
+    found = stored(links.where("a is not null and b is not null").select("a", "b").distinct(), "links")
+    both = stored(found.union(found.select("b", "a")), "links")
     labels = stored(both.groupBy(F.col("a").alias("id")).agg(
         F.least(F.min("a"), F.min("b")).alias("component")), "labels")
     while True:

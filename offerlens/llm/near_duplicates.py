@@ -23,8 +23,6 @@ TREES = 8
 DEEPER = 32
 #: Nodes of up to so many documents are compared exhaustively.
 NODE = 1024
-#: Share of large nodes' branches that are doubled, so that linked pairs outlive long paths.
-DOUBLED = 0.5
 #: Levels after which a node that is still large holds documents alike almost throughout.
 LEVELS = 12
 
@@ -55,9 +53,13 @@ def _summaries(words: int) -> Callable:
     return run
 
 
-def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _small_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Branch all sets until their nodes are small: (node, doc_id) of the small nodes with two
-    documents or more, and of nodes that stay large."""
+    documents or more, and of nodes that stay large.
+
+    A large node has 100 / percent branches on average, so that a pair at the least linked
+    similarity shares one branch a level on average, however long its path.
+    """
     frontier = sets.select("doc_id", F.posexplode(F.slice("minima", 1, TREES)).alias("_tree", "_value")).select(
         F.xxhash64("_tree", "_value").alias("node"), "doc_id")
     small = []
@@ -75,7 +77,7 @@ def _small_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         parents = frontier.join(large, "node")
         if level == LEVELS - 1:
             return _union(small), parents
-        branch = F.explode(F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < int(1000 * DOUBLED),
+        branch = F.explode(F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < 100_000 // percent - 1000,
                                   F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
         value = F.expr(f"minima[{TREES} + pmod(xxhash64(node, branch), {DEEPER})]")
         frontier = parents.withColumn("branch", branch).join(sets.select("doc_id", "minima"), "doc_id").select(
@@ -202,7 +204,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
         _summaries(words), "doc_id long, n_shingles long, digest binary, minima array<long>"), "join_summaries")
     sets = stored(summaries.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("minima").alias("minima")).where("doc_id is not null"), "join_sets")
-    small, large = _small_nodes(sets)
+    small, large = _small_nodes(sets, percent)
     tasks = task_count(documents.sparkSession)
     links = (_with_sets(documents, small, words).repartition(tasks, "node").sortWithinPartitions("node")
              .mapInArrow(_compare_nodes(percent), "a long, b long"))
