@@ -45,7 +45,7 @@ def all_segments(itineraries="itineraries") -> Column:
 
 def segment_count(segments: Column) -> Column:
     """Number of segment entries, 0 for a null list."""
-    return F.coalesce(F.size(segments), F.lit(0))
+    return F.coalesce(F.array_size(segments), F.lit(0))
 
 
 def first_carrier(segments: Column) -> Column:

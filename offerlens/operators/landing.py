@@ -18,7 +18,7 @@ def summarize_responses(files: DataFrame, out_dir: str) -> DataFrame:
 
     Writes under ``out_dir``: ``summary`` (all summary rows, Parquet),
     ``records/search_id=<id>/`` (the five record fields as JSON, nulls kept,
-    replacing earlier output of the same searches only) and ``rejects`` (files
+    replacing all earlier records, so a search that became empty keeps none) and ``rejects`` (files
     that are not valid JSON, with their path). Returns the written summary rows;
     reading them back also cuts the lineage of the parse.
     """
@@ -27,7 +27,7 @@ def summarize_responses(files: DataFrame, out_dir: str) -> DataFrame:
     summary = summarize_offers(parsed, ["origin", "destination", "departure_date", "adults"])
     summary.select(*RESPONSE_SUMMARY).write.mode("overwrite").parquet(f"{out_dir}/summary")
     stored = spark.read.parquet(f"{out_dir}/summary")
-    results.write_results(stored, f"{out_dir}/records", whole=False)
+    results.write_results(stored, f"{out_dir}/records")
     responses.rejected_responses(files).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return stored
 

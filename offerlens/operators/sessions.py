@@ -70,10 +70,15 @@ def append_results(actions: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def session_page_counts(actions: DataFrame, summaries: DataFrame,
                         size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Per session with a search: searches run, rows in its table, pages of ``size``."""
-    clicks = _clicks_with_offsets(actions, search_positions(summaries))
-    return (clicks.groupBy("session_id")
-            .agg(F.count(F.lit(1)).alias("searches"), F.sum("_rows").alias("rows"))
+    """Per session with a search: searches run, rows in its table, pages of ``size``.
+
+    A search click that names no search counts as a search without rows.
+    """
+    clicks = actions.where(F.col("action") == "search").distinct()
+    sizes = summaries.groupBy("search_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (clicks.join(sizes, "search_id", "left").groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("searches"),
+                 F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"))
             .withColumn("pages", F.ceil(F.col("rows") / F.lit(size)).cast("bigint")))
 
 

@@ -44,10 +44,11 @@ def session_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SESSION_PAGE_COUNTS_SQL = with_ctes(OFFER_SEGMENTS, SEARCH_CLICKS) + """,
+searches AS (SELECT DISTINCT * FROM view_actions WHERE action = 'search'),
 sizes AS (SELECT search_id, count(*) AS n FROM summary GROUP BY search_id)
 SELECT session_id, count(*) AS searches, CAST(sum(coalesce(n, 0)) AS BIGINT) AS rows,
        CAST(ceil(sum(coalesce(n, 0)) / 10) AS BIGINT) AS pages
-FROM clicks LEFT JOIN sizes USING (search_id)
+FROM searches LEFT JOIN sizes USING (search_id)
 GROUP BY session_id
 """
 

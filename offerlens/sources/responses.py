@@ -5,14 +5,15 @@ table, or read from a folder with :func:`read_landing_folder`). Only paths
 ending in ``.json`` are files of the job; the request sits in the
 ``origin=/destination=/departure_date=/adults=`` folders of the path.
 
-Parsing is ``from_json`` with the narrow offer schema: a top-level array gives
-its elements, a single object one offer, a field of another type reads as null
-and a number where text is expected reads as its text. Only when that parse
-gives nothing is the body checked for being valid JSON at all, so the common
-case parses each body once.
+A body must be one valid JSON value. A top-level array gives a row for each of its
+elements, a single object one row. A field of another type reads as null, and a
+number where text is expected reads as it is written (``99.50`` stays ``99.50``).
+A small Arrow-batched function checks each body and brings its elements into the
+shape of the offer schema; ``from_json`` then makes the nested columns.
 """
 
 import json
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -64,18 +65,66 @@ def stream_landing_folder(spark: SparkSession, folder: str,
     return _as_response_files(_file_rows(reader, folder))
 
 
-def classify(files: DataFrame, offer_type: T.DataType = OFFERS_JSON) -> DataFrame:
+class _Written(str):
+    """A number as the file writes it."""
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+def _elements(body: str, **numbers) -> list | None:
+    """The elements of a body's array, or its single object; null if it isn't one JSON value."""
+    try:
+        value = json.loads(body, parse_constant=_no_constant, **numbers)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, list) else [value] if isinstance(value, dict) else []
+
+
+def _shaped(value, layout: T.DataType):
+    """A parsed value as ``layout`` has it; null if it is of another type."""
+    if isinstance(layout, T.StructType):
+        return ({f.name: _shaped(value.get(f.name), f.dataType) for f in layout.fields}
+                if isinstance(value, dict) else None)
+    if isinstance(layout, T.ArrayType):
+        return [_shaped(v, layout.elementType) for v in value] if isinstance(value, list) else None
+    if isinstance(layout, T.StringType):
+        return str(value) if isinstance(value, str) else None
+    if isinstance(layout, T.BooleanType):
+        return value if isinstance(value, bool) else None
+    if isinstance(value, _Written):
+        number = float(value)
+        whole = isinstance(layout, T.IntegralType)
+        return None if whole and not number.is_integer() else int(number) if whole else number
+    return None
+
+
+def _shaper(offer_type: T.ArrayType) -> Callable[[pd.Series], pd.Series]:
+    """A pandas UDF body: each body's elements as JSON of the offer type."""
+    def shape(bodies: pd.Series) -> pd.Series:
+        out = []
+        for body in bodies:
+            found = None if body is None else _elements(body, parse_int=_Written, parse_float=_Written)
+            out.append(None if found is None else
+                       json.dumps([_shaped(v, offer_type.elementType) for v in found]))
+        return pd.Series(out, dtype=object)
+
+    return shape
+
+
+def classify(files: DataFrame, offer_type: T.ArrayType = OFFERS_JSON) -> DataFrame:
     """Add ``status`` and the parsed ``offers`` array to each response file row."""
-    parsed = F.from_json("body", offer_type)
     is_json = F.col("path").endswith(".json")
-    with_parse = files.withColumn(
-        "offers", F.when(is_json & (F.length("body") > 0), parsed))
-    invalid = F.get_json_object("body", "$").isNull()
-    status = (F.when(~is_json, IGNORED)
-              .when(F.coalesce(F.length("body"), F.lit(0)) == 0, EMPTY)
-              .when(F.col("offers").isNull() & invalid, REJECTED)
-              .otherwise(READABLE))
-    return with_parse.withColumn("status", status)
+    filled = F.coalesce(F.length("body"), F.lit(0)) > 0
+    shaped = F.pandas_udf(_shaper(offer_type), "string")("_text")
+    status = (F.when(~is_json, IGNORED).when(~filled, EMPTY)
+              .when(F.col("_shaped").isNull(), REJECTED).otherwise(READABLE))
+    return (files.withColumn("_text", F.when(is_json & filled, F.col("body")))
+            .withColumn("_shaped", shaped)
+            .withColumn("status", status)
+            .withColumn("offers", F.from_json("_shaped", offer_type))
+            .drop("_text", "_shaped"))
 
 
 def request_columns(path="path"):
@@ -109,7 +158,7 @@ def rejected_responses(files: DataFrame) -> DataFrame:
 def response_file_health(files: DataFrame) -> DataFrame:
     """Per arrival day: files, and how many were ignored, rejected, empty or
     gave offers, with the number of offers read."""
-    c = classify(files).withColumn("_n", F.coalesce(F.size("offers"), F.lit(0)))
+    c = classify(files).withColumn("_n", F.coalesce(F.array_size("offers"), F.lit(0)))
     readable = F.col("status") == READABLE
     return (c.groupBy(F.to_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("files"),
@@ -121,12 +170,12 @@ def response_file_health(files: DataFrame) -> DataFrame:
                  F.sum(F.when(readable, F.col("_n")).otherwise(0)).cast("bigint").alias("offers")))
 
 
-KIND_PAIRS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
-                                       T.StructField("kind", T.StringType())]))
+KIND_PAIRS = T.ArrayType(T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
+                                                   T.StructField("kind", T.StringType())])))
 
 
 def _kind_walker():
-    """A pandas UDF body listing the distinct (path, kind) pairs of JSON texts.
+    """A pandas UDF body listing the distinct (path, kind) pairs of each offer of a file.
 
     Defined inside a factory so that workers receive it by value.
     """
@@ -153,13 +202,15 @@ def _kind_walker():
                 found.add((p, kind(child)))
                 walk(child, p, found)
 
-    def pairs(texts: pd.Series) -> pd.Series:
+    def pairs(bodies: pd.Series) -> pd.Series:
         out = []
-        for t in texts:
-            found = set()
-            if t is not None:
-                walk(json.loads(t), "", found)
-            out.append([{"path": p, "kind": k} for p, k in sorted(found)])
+        for body in bodies:
+            offers = []
+            for offer in _elements(body) or ():
+                found = set()
+                walk(offer, "", found)
+                offers.append([{"path": p, "kind": k} for p, k in sorted(found)])
+            out.append(offers)
         return pd.Series(out)
 
     return pairs
@@ -169,18 +220,13 @@ def infer_responses(files: DataFrame) -> DataFrame:
     """Every field path of the offers with each JSON kind found there, and in how
     many offers. Offers are those :func:`parse_responses` reads, with all fields.
 
-    Spark splits bodies into offer texts (``from_json`` to ``array<string>``); a
-    small Arrow-batched Python function walks each offer's JSON and lists its
+    A small Arrow-batched Python function walks each offer's JSON and lists its
     (path, kind) pairs once; Spark explodes and counts them with a map-side
     combined aggregate.
     """
-    single = F.col("body").rlike("^\\s*\\{")
-    texts = F.when(single, F.array(F.col("body"))).otherwise(
-        F.from_json("body", T.ArrayType(T.StringType())))
-    elements = (classify(files).where(F.col("status") == READABLE)
-                .where(F.size("offers") > 0)
-                .select(F.explode(texts).alias("offer_json")))
+    bodies = classify(files).where(F.col("status") == READABLE).select("body")
     walker = F.pandas_udf(_kind_walker(), KIND_PAIRS)
-    return (elements.select(F.explode(walker("offer_json")).alias("pk"))
+    return (bodies.select(F.explode(walker("body")).alias("pairs"))
+            .select(F.explode("pairs").alias("pk"))
             .groupBy(F.col("pk.path").alias("path"), F.col("pk.kind").alias("kind"))
             .agg(F.count(F.lit(1)).alias("offers")))

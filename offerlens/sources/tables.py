@@ -59,5 +59,13 @@ def stream_folder(spark: SparkSession, folder: str, layout, pattern: str = "*.pa
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, layout) -> DataFrame:
-    """One stored table of a tables folder read as a stream."""
-    return stream_folder(spark, tables_dir, layout, pattern=f"{name}.parquet")
+    """One stored table of a tables folder read as a stream.
+
+    The table may be a folder of part files or a single file. Streams read folders, so
+    a single file is picked out of the tables folder by its name.
+    """
+    path = table_path(tables_dir, name)
+    files = spark.read.schema(layout).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return stream_folder(spark, tables_dir, layout, pattern=f"{name}.parquet")
+    return stream_folder(spark, path, layout)

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import landing, summary
@@ -204,3 +205,32 @@ def test_empty_export_reads_back_empty(spark, scratch):
     back = results.read_results(spark, folder)
     assert back.count() == 0
     assert back.columns == ["search_id", "departure", "arrival", "iata_code", "stops", "price"]
+
+
+FILE = "landing/origin=AAA/destination=BBB/departure_date=2026-01-05/adults=1/s1.json"
+
+
+def _response(spark, body):
+    return spark.createDataFrame([("s1", 1, None, FILE, body)],
+                                 "search_id string, request_id long, received_at timestamp_ntz, path string, body string")
+
+
+def test_every_array_element_is_a_row(spark):
+    body = ('[1, {"id": "2", "price": {"grandTotal": 99.50, "currency": true}}, null, {"id": 1e2},'
+            ' {"id": true}, {"id": {"a": 1}}]')
+    rows = responses.parse_responses(_response(spark, body)).orderBy("offer_pos").collect()
+    assert [r["id"] for r in rows] == [None, "2", None, "1e2", None, None]
+    assert rows[1]["price"]["grandTotal"] == "99.50" and rows[1]["price"]["currency"] is None
+
+
+@pytest.mark.parametrize("body", ['[{"id":"1"}] x', '{"id":"1"}{"id":"2"}', "[{'id':'1'}]", "NaN", "[NaN]", " "])
+def test_bodies_that_are_not_one_json_value_are_rejected(spark, body):
+    assert responses.rejected_responses(_response(spark, body)).count() == 1
+    assert responses.parse_responses(_response(spark, body)).isEmpty()
+
+
+def test_search_that_became_empty_loses_its_records(spark, scratch):
+    landing.summarize_responses(_response(spark, '[{"id":"1","itineraries":[{"segments":[{"departure":{"at":"x"}}]}]}]'), scratch)
+    assert results.read_results(spark, f"{scratch}/records").count() == 1
+    landing.summarize_responses(_response(spark, "[]"), scratch)
+    assert results.read_results(spark, f"{scratch}/records").isEmpty()

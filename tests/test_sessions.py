@@ -99,3 +99,9 @@ def test_replay_of_searches_only_shows_the_first_page(spark):
              for r in sessions.append_results(searches_only, summaries)
              .where("row_pos < 10").collect()}
     assert view == table and len(view) > 100
+
+
+def test_search_click_without_a_search_counts(spark):
+    actions = spark.createDataFrame([(1, 7, None, "search", None, None)], schema.VIEW_ACTION)
+    summaries = spark.createDataFrame([], "search_id string, offer_pos int")
+    assert [tuple(r) for r in sessions.session_page_counts(actions, summaries).collect()] == [(7, 1, 0, 0)]

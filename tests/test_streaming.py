@@ -97,3 +97,14 @@ def test_burst_gap_of_exactly_thirty_minutes_stays_in_one_burst(spark, scratch):
     assert got == [(t0, t0 + dt.timedelta(minutes=30), 2),
                    (t0 + dt.timedelta(minutes=60, microseconds=1),
                     t0 + dt.timedelta(minutes=60, microseconds=1), 1)]
+
+
+def test_stream_reads_a_table_of_part_files(spark, scratch):
+    folder = f"{scratch}/view_actions.parquet"
+    rows = spark.range(40).selectExpr("id AS action_id", "'sort' AS action")
+    rows.repartition(4).write.parquet(folder)
+    stream = tables.stream_table(spark, scratch, "view_actions", rows.schema)
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/state")
+             .trigger(availableNow=True).start(f"{scratch}/copy"))
+    query.awaitTermination(120)
+    assert spark.read.parquet(f"{scratch}/copy").count() == 40
