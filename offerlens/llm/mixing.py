@@ -145,7 +145,8 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = WEIGHTS, most: int =
                   F.floor((F.col("_start") + F.col("size") - 1) / block_words))))
               .select("_key", "_block", "doc_id", F.greatest(first, F.lit(0)).alias("from_word"),
                       F.least(first + block_words, "size").alias("to_word")))
-    draws = pieces.join(chosen, ["_key", "_block"]).drop("_key", "_block")
+    # The slots are listed from a short plan, whose size would pass for theirs in a broadcast.
+    draws = pieces.join(chosen.hint("merge"), ["_key", "_block"]).drop("_key", "_block")
     return rows.join(sources, "_key").drop("_key", "_group"), draws
 
 
