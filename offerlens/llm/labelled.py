@@ -25,5 +25,5 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     if not chosen:
         return [], []
     keys = documents.sparkSession.createDataFrame([(k,) for k in chosen], documents.select("doc_id").schema)
-    texts = sorted(documents.join(keys, "doc_id", "left_semi").select("doc_id", "text").collect())
+    texts = sorted(documents.join(F.broadcast(keys), "doc_id", "left_semi").select("doc_id", "text").collect())
     return [r["text"] for r in texts], [chosen[r["doc_id"]] for r in texts]
