@@ -68,9 +68,10 @@ def root_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
         steps.append(state.where("above is not null").select("tree_id", "message_id", "above"))
         upper = state.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
                              F.col("length").alias("more"), F.col("total").alias("added"))
-        state = stored(state.join(upper, ["tree_id", "above"], "left").select(
+        further = state.where("above is not null").join(upper, ["tree_id", "above"], "left").select(
             "tree_id", "message_id", F.col("next").alias("above"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total")), "replies")
+            (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"))
+        state = stored(state.where("above is null").select(further.columns).union(further), "replies")
     answered = known.where("parent_id is not null").select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     order = Window.partitionBy("tree_id").orderBy(F.desc("total"), "message_id")
     leaves = state.where("above is null").join(answered, ["tree_id", "message_id"], "left_anti").withColumn("rank", F.row_number().over(order))
