@@ -30,6 +30,15 @@ def summarize_offers_by_search(offers: DataFrame, keep=(), **extra: Column) -> D
     return summarize_rows(offers, keep, **extra).repartition("search_id").distinct()
 
 
+def summary_columns(offers: DataFrame, *columns: str, keep=(), **extra: Column) -> DataFrame:
+    """Chosen columns of :func:`summarize_offers`, one row per (search_id, offer_pos).
+
+    For reports: only these columns are computed and shuffled to remove copies.
+    """
+    return (summarize_rows(offers, keep, **extra)
+            .select("search_id", "offer_pos", *columns, *keep, *extra).distinct())
+
+
 def summarize_rows(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
     """Summary of every offer row as it is (per-row only, no shuffle).
 

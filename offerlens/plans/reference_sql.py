@@ -40,6 +40,16 @@ summary AS (
 )
 """
 
+# Per stored search (after OFFER_SEGMENTS): its values and cheapest summarised euro amount.
+SEARCH_FARES = """
+fares AS (
+  SELECT o.search_id, o.origin, o.destination, o.departure_date, o.adults, o.fetched_at, e.min_eur
+  FROM (SELECT DISTINCT search_id, origin, destination, departure_date, adults, fetched_at FROM offers) o
+  LEFT JOIN (SELECT search_id, min(amount) AS min_eur FROM summary
+             WHERE currency = 'EUR' AND price IS NOT NULL GROUP BY search_id) e USING (search_id)
+)
+"""
+
 # Normalised search requests, one row per request_id, with validity and reason.
 VALID_REQUESTS = """
 raw_requests AS (

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import sessions, summary
-from offerlens.plans.reference_sql import OFFER_SEGMENTS, with_ctes
+from offerlens.operators import journeys, sessions, summary
+from offerlens.operators.requests import valid_requests
+from offerlens.plans.reference_sql import OFFER_SEGMENTS, VALID_REQUESTS, with_ctes
 from offerlens.sources import tables
 
 
@@ -106,3 +107,42 @@ def replay_table_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page of results each session finally shows after replaying its clicks."""
     return sessions.replay_table_view(tables.view_actions(spark, tables_dir),
                                       _summaries(spark, tables_dir))
+
+
+def search_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request from the form to the screen, and what its user did next."""
+    return journeys.search_journeys(
+        valid_requests(tables.search_requests(spark, tables_dir)), tables.stored_offers(spark, tables_dir),
+        tables.offer_responses(spark, tables_dir), tables.view_actions(spark, tables_dir))
+
+
+SEARCH_JOURNEYS_SQL = with_ctes(VALID_REQUESTS, OFFER_SEGMENTS) + """,
+answers AS (
+  SELECT request_id, search_id, fetched_at AS came_at FROM flight_offers WHERE request_id IS NOT NULL
+  UNION ALL
+  SELECT request_id, search_id, received_at FROM offer_responses WHERE request_id IS NOT NULL
+),
+clicks AS (SELECT DISTINCT session_id, action_id, action_at, action, search_id FROM view_actions),
+shown AS (
+  SELECT r.request_id, r.session_id, c.action_at, c.action_id, c.search_id
+  FROM valid_requests r JOIN clicks c ON c.session_id = r.session_id AND c.action = 'search'
+  WHERE EXISTS (SELECT 1 FROM answers a WHERE a.request_id = r.request_id AND a.search_id = c.search_id)
+  QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY c.action_at, c.action_id) = 1
+),
+ends AS (
+  SELECT *, (SELECT min((c.action_at, c.action_id)) FROM clicks c
+             WHERE c.session_id = s.session_id AND c.action = 'search'
+               AND (c.action_at, c.action_id) > (s.action_at, s.action_id)) AS until
+  FROM shown s
+)
+SELECT r.request_id, r.session_id, r.requested_at,
+       (SELECT min(came_at) FROM answers a WHERE a.request_id = r.request_id) AS responded_at,
+       e.action_at AS shown_at, e.search_id,
+       CASE WHEN e.search_id IS NOT NULL
+            THEN (SELECT count(*) FROM summary s WHERE s.search_id = e.search_id) END AS offers,
+       CASE WHEN e.search_id IS NOT NULL
+            THEN (SELECT count(*) FROM clicks c WHERE c.session_id = e.session_id AND c.action <> 'search'
+                    AND (c.action_at, c.action_id) > (e.action_at, e.action_id)
+                    AND (e.until IS NULL OR (c.action_at, c.action_id) < e.until)) END AS follow_ups
+FROM valid_requests r LEFT JOIN ends e USING (request_id)
+"""

@@ -10,7 +10,7 @@ stopped.
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from offerlens import schema
-from offerlens.plans.reference_sql import VALID_REQUESTS, with_ctes
+from offerlens.plans.reference_sql import OFFER_SEGMENTS, SEARCH_FARES, VALID_REQUESTS, with_ctes
 from offerlens.sources import tables
 from offerlens.storage import run_folder
 from offerlens.streaming import jobs
@@ -111,6 +111,22 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str, out_dir: str |
                          F.col("id").alias("offer_id"))
 
 
+def stream_price_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        requests: DataFrame | None = None,
+                        offers: DataFrame | None = None) -> DataFrame:
+    """An alert for each new lowest fare of a trip after a user searched for it."""
+    out = _out(spark, "stream_price_alerts", out_dir)
+    if requests is None:
+        requests = tables.stream_table(spark, tables_dir, "search_requests", schema.SEARCH_REQUEST)
+    if offers is None:
+        offers = tables.stream_table(spark, tables_dir, "flight_offers", schema.STORED_OFFER)
+    watching = BatchLog(f"{out}/requests", jobs.WATCHING_REQUEST)
+    fares = BatchLog(f"{out}/fares", jobs.SEEN_FARE)
+    run_until_caught_up(requests, jobs.request_watcher(watching), f"{out}/checkpoint/requests")
+    run_until_caught_up(offers, jobs.fare_logger(fares), f"{out}/checkpoint/fares")
+    return jobs.current_alerts(watching, fares, spark)
+
+
 # Reference SQL: each stream, once caught up, equals a batch statement.
 STREAM_ACTION_COUNTS_SQL = """
 SELECT TIMESTAMP '1970-01-01' + to_microseconds((epoch_us(action_at) // 600000000) * 600000000)
@@ -139,3 +155,15 @@ SELECT TIMESTAMP '1970-01-01' + to_microseconds((epoch_us(requested_at) // 36000
        origin, destination, count(*) AS requests
 FROM valid_requests GROUP BY ALL
 """
+
+STREAM_PRICE_ALERTS_SQL = with_ctes(VALID_REQUESTS, OFFER_SEGMENTS, SEARCH_FARES) + """,
+watched AS (
+  SELECT r.request_id, f.search_id, f.fetched_at, f.min_eur AS fare,
+         min(f.min_eur) OVER (PARTITION BY r.request_id ORDER BY f.fetched_at, f.search_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_fare
+  FROM valid_requests r JOIN fares f USING (origin, destination, departure_date, adults)
+  WHERE f.min_eur IS NOT NULL AND f.fetched_at >= r.requested_at
+    AND CAST(f.fetched_at AS DATE) <= f.departure_date
+)
+SELECT request_id, search_id, fetched_at, previous_fare, fare FROM watched WHERE fare < previous_fare
+"""

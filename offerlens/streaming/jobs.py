@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from offerlens.operators.fares import price_alerts, search_fares
 from offerlens.operators.landing import landed_searches, merge_landed, response_offers
 from offerlens.operators.requests import check_requests
 from offerlens.operators.summary import summarize_rows
@@ -274,3 +275,51 @@ def merged_offers(stored: DataFrame, searches: BatchLog, offers: BatchLog,
     landed = offers.read(spark).drop(BATCH)
     return merge_landed(stored, landed.select(*stored.columns),
                         searches.read(spark).drop(BATCH))
+
+
+SEARCHED = [
+    T.StructField("origin", T.StringType()),
+    T.StructField("destination", T.StringType()),
+    T.StructField("departure_date", T.DateType()),
+    T.StructField("adults", T.IntegerType()),
+]
+
+WATCHING_REQUEST = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    *SEARCHED,
+])
+
+SEEN_FARE = T.StructType([
+    T.StructField("search_id", T.StringType()),
+    *SEARCHED,
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("min_eur", T.DecimalType(18, 2)),
+])
+
+
+def request_watcher(log: BatchLog):
+    """foreachBatch function logging the valid requests of each batch."""
+    def watch(requests: DataFrame, batch_id: int) -> None:
+        valid = check_requests(requests).where("valid")
+        log.write(valid.select(*WATCHING_REQUEST.fieldNames()).distinct(), batch_id)
+
+    return watch
+
+
+def fare_logger(log: BatchLog):
+    """foreachBatch function logging the cheapest euro amount of each search of a batch."""
+    def note(offers: DataFrame, batch_id: int) -> None:
+        log.write(search_fares(offers), batch_id)
+
+    return note
+
+
+def current_alerts(requests: BatchLog, fares: BatchLog, spark: SparkSession) -> DataFrame:
+    """The alerts that all requests and fares seen so far give.
+
+    A late fare can add, change or withdraw alerts, so they follow from the logs. A
+    search whose offers came in several batches has its lowest amount of all.
+    """
+    seen = fares.read(spark).groupBy(*SEEN_FARE.fieldNames()[:-1]).agg(F.min("min_eur").alias("min_eur"))
+    return price_alerts(requests.read(spark).drop(BATCH).distinct(), seen)

@@ -84,7 +84,7 @@ def duck_rows(con, sql, json_columns=()):
 
 
 # Columns holding JSON text, compared after parsing.
-JSON_COLUMNS = ("payload",)
+JSON_COLUMNS = ("payload", "body")
 
 
 def assert_same(df, con, sql, columns=None, json_columns=JSON_COLUMNS):

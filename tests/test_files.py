@@ -187,14 +187,18 @@ def test_landing_folder_stream_lands_every_file_once(spark, scratch):
     assert [r.search_id for r in log.read(spark).collect()] == ["bad"]
 
 
-def test_raw_offers_round_trip(spark, scratch):
-    offers = stored_offers(spark, [("s1", EDGE_RESPONSE)])
-    for fmt in ("parquet", "json"):
-        folder = os.path.join(scratch, fmt)
-        results.write_offers(offers, folder, fmt)
-        back = spark.read.schema(offers.schema).format(fmt).load(folder)
-        assert sorted(map(tuple, back.collect()), key=repr) == \
-            sorted(map(tuple, offers.collect()), key=repr)
+def test_written_offers_summarise_like_the_stored_ones(spark, scratch):
+    offers = stored_offers(spark, [("s1", EDGE_RESPONSE), ("0012", EDGE_RESPONSE)]).withColumn("numberOfBookableSeats", F.lit(4))
+    results.write_offers(offers.union(offers), f"{scratch}/raw")
+    results.write_offers(offers.where("search_id = 's1' and offer_pos < 3"), f"{scratch}/raw")
+    files = results.read_offer_files(spark, f"{scratch}/raw")
+    assert {r.search_id: len(json.loads(r.body)) for r in files.collect()} == {"s1": 3, "0012": 10}
+    again = landing.summarize_responses(
+        files.withColumns({"request_id": F.lit(1).cast("long"), "received_at": F.lit(None).cast("timestamp_ntz")}), f"{scratch}/out")
+    kept = offers.where("search_id = '0012' or offer_pos < 3")
+    route = ["origin", "destination", "departure_date", "adults"]
+    assert sorted(again.collect(), key=repr) == \
+        sorted(summary.summarize_offers(kept, route).select(again.columns).collect(), key=repr)
 
 
 def test_empty_export_reads_back_empty(spark, scratch):
