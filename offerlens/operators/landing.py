@@ -67,18 +67,19 @@ def merge_offers(stored: DataFrame, files: DataFrame) -> DataFrame:
 def merge_landed(stored: DataFrame, new_rows: DataFrame, new_searches: DataFrame) -> DataFrame:
     """Merge landed offer rows and searches into stored offers (see :func:`merge_offers`).
 
-    The newest search per request is chosen on the search-level table (one row
-    per search); the offer rows only meet it in a semi-join on
-    (request_id, search_id), which the planner broadcasts when it is small.
+    Searches are compared on their own small table. Offer rows are read once, lose
+    the searches that a newer one of the same request replaces, and lose their
+    copies in the same partitioning; a null request_id is never replaced.
     """
-    rows = stored.unionByName(new_rows).dropDuplicates(["search_id", "offer_pos"])
+    rows = stored.unionByName(new_rows)
     searches = (stored.select("search_id", "request_id", "fetched_at")
                 .unionByName(new_searches.select("search_id", "request_id", "fetched_at"))
                 .where(F.col("request_id").isNotNull())
                 .distinct())
     newest = newest_search(searches, ["request_id"]).select("request_id", "search_id")
-    return rows.where(F.col("request_id").isNull()).unionByName(
-        rows.join(newest, ["request_id", "search_id"], "left_semi"))
+    replaced = searches.select("request_id", "search_id").join(newest, ["request_id", "search_id"], "left_anti")
+    return (rows.join(replaced, ["request_id", "search_id"], "left_anti")
+            .dropDuplicates(["request_id", "search_id", "offer_pos"]).select(*stored.columns))
 
 
 def ingest_responses(stored: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def median_from_counts(df: DataFrame, by, value: str) -> DataFrame:
 
     Values are counted per (group, value) with a map-side combined aggregate, so
     a group shrinks to its distinct values before the exchange; only those
-    counts are ordered in a window per group. Use :func:`exact_median` when
+    counts are ordered in a window per group. Gives n, min and median. Use :func:`exact_median` when
     values are mostly distinct.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(*by, value)
@@ -125,7 +125,7 @@ def median_from_counts(df: DataFrame, by, value: str) -> DataFrame:
     low_rank = F.floor((F.col("_n") + 1) / 2)
     high_rank = F.floor(F.col("_n") / 2) + 1
     return (ranked.groupBy(*by)
-            .agg(F.max("_n").alias("n"),
+            .agg(F.max("_n").alias("n"), F.min(value).alias("min"),
                  F.min(F.when(F.col("_cum") >= low_rank, F.col(value))).alias("_low"),
                  F.min(F.when(F.col("_cum") >= high_rank, F.col(value))).alias("_high"))
             .withColumn("median", (F.col("_low") + F.col("_high")) / 2)

@@ -69,9 +69,15 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return validate_requests(requests).where("valid").drop("valid", "reason")
 
 
-def rejected_requests(requests: DataFrame) -> DataFrame:
-    """Quarantine: invalid requests with their reason."""
-    return validate_requests(requests).where(~F.col("valid"))
+def quarantine_requests(requests: DataFrame, folder: str) -> DataFrame:
+    """Write the checked requests, the invalid ones apart, and return them all.
+
+    ``folder`` gets ``valid=true`` and ``valid=false``; the second is the quarantine, where each
+    request has its reason.
+    """
+    checked = validate_requests(requests)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(folder)
+    return requests.sparkSession.read.schema(checked.schema).parquet(folder).select(*checked.columns)
 
 
 def answered_request_ids(*sources: DataFrame) -> DataFrame:

@@ -81,18 +81,21 @@ def answer_requests(requests: DataFrame, offers: DataFrame,
                     size: int = ordering.DEFAULT_PAGE_SIZE) -> DataFrame:
     """First page of the newest stored search for each request's values.
 
-    The newest search per values is found on the small search-level table; only
-    its summaries are numbered, and requests join to it by search_id.
+    Offers are summarised where they are read, and only the searches that answer
+    somebody are paged. A page becomes one row keyed by the searched values, as the
+    requests are, so both sides of the last join arrive by a shuffle and adaptive
+    execution can split a trip that very many ask for.
     """
     newest = newest_search(searches(offers), SEARCH_VALUES)
-    answered = (requests.select("request_id", *SEARCH_VALUES)
-                .join(newest, SEARCH_VALUES, "inner")
-                .select("request_id", "search_id"))
-    wanted = offers.join(newest.select("search_id"), "search_id", "left_semi")
-    page = ordering.first_page(summary.summarize_offers_by_search(wanted), size=size)
-    return (answered.join(page, "search_id", "inner")
-            .select("request_id", "row_pos", "search_id", "offer_id", "offer_pos",
-                    "departure", "arrival", "carrier", "stops", "price"))
+    wanted = newest.join(requests.select(*SEARCH_VALUES).distinct(), SEARCH_VALUES, "left_semi")
+    summaries = (summary.summarize_rows(offers, SEARCH_VALUES)
+                 .join(wanted.select("search_id"), "search_id", "left_semi").distinct())
+    row = ["row_pos", "search_id", "offer_id", "offer_pos", "departure", "arrival", "carrier", "stops", "price"]
+    pages = (ordering.first_page(summaries, size=size).groupBy("search_id", *SEARCH_VALUES)
+             .agg(F.collect_list(F.struct(*row)).alias("page")))
+    return (requests.select("request_id", *SEARCH_VALUES)
+            .join(pages.drop("search_id"), SEARCH_VALUES)
+            .select("request_id", F.inline("page")))
 
 
 def latest_search_per_request(offers: DataFrame) -> DataFrame:

@@ -15,12 +15,6 @@ from offerlens.operators.presentation import DISPLAY_LABELS
 COLUMN_COUNT = len(RESULT_COLUMNS)
 
 
-def valid_column(c="column_index"):
-    """True for a column index that names one of the five result columns."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.between(0, COLUMN_COUNT - 1)
-
-
 def search_clicks(actions: DataFrame) -> DataFrame:
     """Distinct search clicks per session, numbered from 0 as batch_pos in click order."""
     clicks = (actions.where((F.col("action") == "search") & F.col("search_id").isNotNull())
@@ -155,8 +149,6 @@ def _replayer(size: int):
         return str(v)
 
     def replay(key, rows: pd.DataFrame, clicks: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty:
-            return pd.DataFrame([], columns=names)
         rows = rows.sort_values("row_pos").reset_index(drop=True)
         by_batch = {int(b): list(g.index) for b, g in rows.groupby("batch_pos", sort=False)}
         keys = {c: [cell(v).lower() for v in rows[c]] for c in sources}
@@ -187,6 +179,8 @@ def _replayer(size: int):
             cells = [cell(r[c]) if v else None for c, v in zip(sources, visible)]
             out.append([int(key[0]), page, pages, pos, int(r["batch_pos"]), r["search_id"],
                         int(r["offer_pos"]), *cells, shown_labels])
+        if not out:
+            out.append([int(key[0]), page, pages, *[None] * (4 + width), shown_labels])
         return pd.DataFrame(out, columns=names)
 
     return replay
@@ -210,7 +204,8 @@ def replay_table_view(actions: DataFrame, summaries: DataFrame,
     left, so the replay is sequential per session: Spark builds each session's
     table rows and distinct clicks, co-groups them by session and replays them
     in pandas. Output: the final page's rows in display order with their cells
-    as text (null for hidden columns) and the visible column labels.
+    as text (null for hidden columns) and the visible column labels. A session
+    without result rows has one row, which gives its visible columns only.
     """
     table = append_results(actions, summaries)
     clicks = (actions.where(F.col("action").isin("sort", "next", "prev", "toggle"))

@@ -13,21 +13,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 from offerlens.functions import all_segments, amount, is_local_datetime
 from offerlens.operators.percentiles import median_from_counts
 from offerlens.operators.requests import LEAD_BUCKETS
-from offerlens.operators.summary import summarize_offers
+from offerlens.operators.summary import summarize_rows, summary_columns
 
 ROUTE = ["origin", "destination"]
 
 
-def route_summaries(offers: DataFrame, *keep: str) -> DataFrame:
-    """Summaries with the route of their search (and further offer columns)."""
-    return summarize_offers(offers, ROUTE + list(keep))
+def route_summaries(offers: DataFrame, *columns: str) -> DataFrame:
+    """The named summary columns of every offer, with the route of its search."""
+    return summary_columns(offers, *columns, keep=ROUTE)
 
 
-def priced_summaries(offers: DataFrame, *keep: str) -> DataFrame:
-    """Summaries with a price label and a numeric amount, with currency and route."""
-    return (summarize_offers(offers, ROUTE + list(keep), currency=F.col("price.currency"),
-                             amount=amount("price"))
-            .where(F.col("price").isNotNull() & F.col("amount").isNotNull()))
+def priced_summaries(offers: DataFrame, *columns: str, keep=()) -> DataFrame:
+    """Offers with a price label and a numeric amount: route, currency, amount, and the
+    named summary columns and offer columns (``keep``)."""
+    rows = summarize_rows(offers, [*ROUTE, *keep], currency=F.col("price.currency"), amount=amount("price"))
+    return (rows.where(F.col("price").isNotNull() & F.col("amount").isNotNull())
+            .select("search_id", "offer_pos", *ROUTE, *keep, "currency", "amount", *columns).distinct())
 
 
 def route_price_stats(priced: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def leg_carriers(itineraries="itineraries"):
 
 def multi_carrier_offers(offers: DataFrame) -> DataFrame:
     """Summarised offers whose legs are operated by two or more carriers."""
-    return (summarize_offers(offers, carrier_list=leg_carriers())
+    return (summary_columns(offers, carrier_list=leg_carriers())
             .where(F.size("carrier_list") >= 2)
             .select("search_id", "offer_pos", F.size("carrier_list").alias("carriers"),
                     "carrier_list"))
@@ -182,14 +183,11 @@ def cheapest_fare_by_lead_time(offers: DataFrame) -> DataFrame:
     for name, low, high in LEAD_BUCKETS:
         test = lead >= low if high is None else lead.between(low, high)
         bucket = F.when(test, name) if bucket is None else bucket.when(test, name)
-    cheapest = (priced_summaries(offers, "departure_date", "fetched_at")
+    cheapest = (priced_summaries(offers, keep=["departure_date", "fetched_at"])
                 .groupBy("search_id", "currency", "departure_date", "fetched_at")
                 .agg(F.min("amount").alias("cheapest"))
                 .withColumn("bucket", bucket)
                 .where(F.col("bucket").isNotNull()))
-    counts = (cheapest.groupBy("bucket", "currency")
-              .agg(F.count(F.lit(1)).alias("searches"), F.min("cheapest").alias("min_amount")))
-    medians = (median_from_counts(cheapest, ["bucket", "currency"], "cheapest")
-               .select("bucket", "currency",
-                       F.col("median").cast("decimal(18,3)").alias("median_cheapest")))
-    return counts.join(medians, ["bucket", "currency"])
+    return (median_from_counts(cheapest, ["bucket", "currency"], "cheapest")
+            .select("bucket", "currency", F.col("n").alias("searches"), F.col("min").alias("min_amount"),
+                    F.col("median").cast("decimal(18,3)").alias("median_cheapest")))

@@ -332,7 +332,7 @@ SELECT * FROM numbered WHERE row_pos >= 10 AND row_pos < 20
 
 def page_count(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
     """Pages per search and rows on the last page."""
-    return ordering.page_count(_summaries(spark, tables_dir), size)
+    return ordering.page_count(summary.summary_columns(stored_offers(spark, tables_dir)), size)
 
 
 PAGE_COUNT_SQL = with_ctes(OFFER_SEGMENTS) + """

@@ -6,15 +6,17 @@ from offerlens.operators import requests as req
 from offerlens.operators import search
 from offerlens.plans.reference_sql import OFFER_SEGMENTS, VALID_REQUESTS, with_ctes
 from offerlens.sources import tables
+from offerlens.storage import run_folder
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.valid_requests(tables.search_requests(spark, tables_dir))
 
 
-def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalised search-form entries with validity and the first failing check."""
-    return req.validate_requests(tables.search_requests(spark, tables_dir))
+def validate_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Normalised search-form entries with the first failing check; invalid ones are set apart."""
+    return req.quarantine_requests(tables.search_requests(spark, tables_dir),
+                                   out_dir or run_folder(spark, "validate_requests"))
 
 
 VALIDATE_REQUESTS_SQL = with_ctes(VALID_REQUESTS) + """

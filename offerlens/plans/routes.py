@@ -12,12 +12,12 @@ priced AS (SELECT * FROM summary WHERE price IS NOT NULL AND amount IS NOT NULL)
 """
 
 
-def _priced(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    return stats.priced_summaries(stored_offers(spark, tables_dir), *keep)
+def _priced(spark: SparkSession, tables_dir: str, *columns: str, keep=()) -> DataFrame:
+    return stats.priced_summaries(stored_offers(spark, tables_dir), *columns, keep=keep)
 
 
-def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.route_summaries(stored_offers(spark, tables_dir))
+def _routed(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return stats.route_summaries(stored_offers(spark, tables_dir), *columns)
 
 
 def route_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cheapest_offers_per_route_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three cheapest offers per route, departure day and currency."""
-    return stats.cheapest_offers_per_route_day(_priced(spark, tables_dir, "departure_date"))
+    return stats.cheapest_offers_per_route_day(_priced(spark, tables_dir, "price", keep=["departure_date"]))
 
 
 CHEAPEST_OFFERS_PER_ROUTE_DAY_SQL = PRICED + """,
@@ -67,7 +67,7 @@ FROM ranked WHERE rank <= 3
 
 def cheapest_per_carrier_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest amount per route, first-leg carrier and currency, with its offer."""
-    return stats.cheapest_per_carrier_route(_priced(spark, tables_dir))
+    return stats.cheapest_per_carrier_route(_priced(spark, tables_dir, "carrier"))
 
 
 CHEAPEST_PER_CARRIER_ROUTE_SQL = PRICED + """
@@ -80,7 +80,7 @@ FROM priced WHERE carrier IS NOT NULL GROUP BY ALL
 
 def carrier_share_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each route's offers per first-leg carrier."""
-    return stats.carrier_share_per_route(_routed(spark, tables_dir))
+    return stats.carrier_share_per_route(_routed(spark, tables_dir, "carrier"))
 
 
 CARRIER_SHARE_PER_ROUTE_SQL = with_ctes(OFFER_SEGMENTS) + """
@@ -92,7 +92,7 @@ FROM summary GROUP BY origin, destination, carrier
 
 def nonstop_share_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers, non-stop offers and their share per route."""
-    return stats.nonstop_share_per_route(_routed(spark, tables_dir))
+    return stats.nonstop_share_per_route(_routed(spark, tables_dir, "stops"))
 
 
 NONSTOP_SHARE_PER_ROUTE_SQL = with_ctes(OFFER_SEGMENTS) + """
@@ -104,7 +104,7 @@ FROM summary GROUP BY ALL
 
 def stops_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers per route and number of stops."""
-    return stats.stops_distribution(_routed(spark, tables_dir))
+    return stats.stops_distribution(_routed(spark, tables_dir, "stops"))
 
 
 STOPS_DISTRIBUTION_SQL = with_ctes(OFFER_SEGMENTS) + """
@@ -114,7 +114,7 @@ SELECT origin, destination, stops, count(*) AS offers FROM summary GROUP BY ALL
 
 def departure_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers per route and local departure hour."""
-    return stats.departure_hour_profile(_routed(spark, tables_dir))
+    return stats.departure_hour_profile(_routed(spark, tables_dir, "departure"))
 
 
 DEPARTURE_HOUR_PROFILE_SQL = with_ctes(OFFER_SEGMENTS) + """
@@ -127,7 +127,7 @@ GROUP BY ALL
 
 def carrier_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes, searches and offers where each carrier operates the first leg."""
-    return stats.carrier_route_counts(_routed(spark, tables_dir))
+    return stats.carrier_route_counts(_routed(spark, tables_dir, "carrier"))
 
 
 CARRIER_ROUTE_COUNTS_SQL = with_ctes(OFFER_SEGMENTS) + """

@@ -40,8 +40,9 @@ FROM clicks c JOIN summary s USING (search_id)
 
 def session_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and pages of ten in each session's accumulated result table."""
-    return sessions.session_page_counts(tables.view_actions(spark, tables_dir),
-                                        _summaries(spark, tables_dir))
+    return sessions.session_page_counts(
+        tables.view_actions(spark, tables_dir),
+        summary.summary_columns(tables.stored_offers(spark, tables_dir)))
 
 
 SESSION_PAGE_COUNTS_SQL = with_ctes(OFFER_SEGMENTS, SEARCH_CLICKS) + """,

@@ -1,8 +1,12 @@
 """Physical plans: pruning, pushdown, exchanges and no Python in the hot path."""
 
+import re
+
 import pytest
 
+from offerlens.operators import landing
 from offerlens.plans import offers, requests, routes
+from offerlens.sources import tables as sources
 from tests.oracle import data_dir
 
 
@@ -58,3 +62,34 @@ def test_no_broadcast_is_forced(spark, tables_dir):
     for job in (requests.match_requests, requests.answer_requests, offers.summarize_segments):
         logical = job(spark, tables_dir)._jdf.queryExecution().logical().toString()
         assert "broadcast" not in logical.lower()
+
+
+def _shuffled(spark, df) -> list[str]:
+    """The columns that each exchange of a plan carries."""
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    return re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", text)
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reports_shuffle_only_their_columns(spark, tables_dir):
+    shuffled = _shuffled(spark, routes.stops_distribution(spark, tables_dir))
+    assert any("stops" in columns for columns in shuffled)
+    assert not any(name in columns for columns in shuffled for name in ("price", "carrier", "arrival", "offer_id"))
+
+
+def test_answers_shuffle_summaries_and_not_whole_offers(spark, tables_dir, no_broadcast):
+    shuffled = _shuffled(spark, requests.answer_requests(spark, tables_dir))
+    assert len(shuffled) > 3 and not any("itineraries" in columns for columns in shuffled)
+
+
+def test_landing_shuffles_each_offer_once(spark, tables_dir, no_broadcast):
+    merged = landing.merge_offers(sources.full_stored_offers(spark, tables_dir), sources.offer_responses(spark, tables_dir))
+    # One exchange for the stored offers and one for the new ones; none for both together.
+    assert sum("itineraries" in columns for columns in _shuffled(spark, merged)) == 2

@@ -36,6 +36,13 @@ def _log(spark):
     return log.unionByName(log.where("request_id IN (1, 8)"))
 
 
+def test_invalid_requests_are_set_apart(spark, scratch):
+    everything = req.quarantine_requests(_log(spark), scratch)
+    assert everything.columns == req.validate_requests(_log(spark)).columns and everything.count() == len(CASES)
+    apart = spark.read.parquet(f"{scratch}/valid=false").collect()
+    assert {r.request_id: r.reason for r in apart} == {c[0]: c[5] for c in CASES if c[5]}
+
+
 def test_reasons_follow_the_check_order(spark):
     checked = {r.request_id: r for r in req.validate_requests(_log(spark)).collect()}
     assert len(checked) == len(CASES)

@@ -53,6 +53,16 @@ def test_refresh_candidates_use_newest_search_before_as_of(spark):
     assert search.refresh_candidates(offers, t, max_age_hours=5).collect()[0].search_id == "new"
 
 
+def test_every_request_for_a_popular_trip_gets_the_newest_page(spark):
+    t = dt.datetime(2024, 2, 20)
+    offers = _searches(spark, [("old", 1, t, EDGE_RESPONSE), ("new", 2, t + dt.timedelta(hours=1), ONE % ("9.00", "EUR"))])
+    asked = spark.range(3000).selectExpr("id AS request_id", "if(id = 0, 'CCC', 'AAA') AS origin", "'BBB' AS destination",
+                                         "DATE'2024-03-01' AS departure_date", "1 AS adults")
+    rows = search.answer_requests(asked, offers.union(offers)).collect()
+    assert len(rows) == 2999 == len({r.request_id for r in rows})
+    assert {(r.row_pos, r.search_id, r.offer_id, r.price) for r in rows} == {(0, "new", "1", "9.00EUR")}
+
+
 def test_run_folders_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     first, second = run_folder(spark, "job"), run_folder(spark, "job")

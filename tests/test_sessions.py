@@ -65,7 +65,9 @@ def test_replay_applies_clicks_in_time_order(spark):
         (7, 1, 6, "next", None, None),
         (8, 2, 0, "sort", 1, None),
     ])
-    view = sessions.replay_table_view(clicks, _summaries(spark)).orderBy("row_pos").collect()
+    views = sessions.replay_table_view(clicks, _summaries(spark)).orderBy("row_pos").collect()
+    view, (empty,) = [r for r in views if r.session_id == 1], [r for r in views if r.session_id == 2]
+    assert (empty.page, empty.pages, empty.row_pos, empty.stops, len(empty.visible_columns)) == (1, 1, None, None, 5)
     ids = [(r.search_id, r.offer_pos) for r in view]
     # Offer ids 2 4 3, then the appended 5.00EUR offer, then 5 1 6 (text order of prices).
     assert ids == [("s1", 1), ("s1", 3), ("s1", 2), ("s2", 0), ("s1", 4), ("s1", 0), ("s1", 5)]
@@ -94,7 +96,8 @@ def test_replay_of_searches_only_shows_the_first_page(spark):
     searches_only = tables.view_actions(spark, tables_dir).where("action = 'search'")
     summaries = summary.summarize_offers(tables.stored_offers(spark, tables_dir))
     view = {(r.session_id, r.row_pos): (r.search_id, r.offer_pos, r.page)
-            for r in sessions.replay_table_view(searches_only, summaries).collect()}
+            for r in sessions.replay_table_view(searches_only, summaries).collect()
+            if r.row_pos is not None}
     table = {(r.session_id, r.row_pos): (r.search_id, r.offer_pos, 1)
              for r in sessions.append_results(searches_only, summaries)
              .where("row_pos < 10").collect()}
