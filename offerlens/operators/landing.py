@@ -1,8 +1,7 @@
 """Landing response files: summarising them, and merging them into stored offers."""
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from offerlens.operators.search import newest_search
 from offerlens.operators.summary import summarize_offers
 from offerlens.sources import responses, results
 
@@ -76,8 +75,9 @@ def merge_landed(stored: DataFrame, new_rows: DataFrame, new_searches: DataFrame
                 .unionByName(new_searches.select("search_id", "request_id", "fetched_at"))
                 .where(F.col("request_id").isNotNull())
                 .distinct())
-    newest = newest_search(searches, ["request_id"]).select("request_id", "search_id")
-    replaced = searches.select("request_id", "search_id").join(newest, ["request_id", "search_id"], "left_anti")
+    newest_first = Window.partitionBy("request_id").orderBy(F.desc("fetched_at"), F.desc("search_id"))
+    replaced = (searches.withColumn("_age", F.row_number().over(newest_first))
+                .where(F.col("_age") > 1).select("request_id", "search_id"))
     return (rows.join(replaced, ["request_id", "search_id"], "left_anti")
             .dropDuplicates(["request_id", "search_id", "offer_pos"]).select(*stored.columns))
 

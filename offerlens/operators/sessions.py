@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from offerlens.operators.ordering import DEFAULT_PAGE_SIZE, RESULT_COLUMNS
 from offerlens.operators.presentation import DISPLAY_LABELS
+from offerlens.storage import partition_count
 
 COLUMN_COUNT = len(RESULT_COLUMNS)
 
@@ -186,13 +187,6 @@ def _replayer(size: int):
     return replay
 
 
-def _partition_count(spark) -> int:
-    """The session's shuffle partition count, or the default parallelism when
-    the setting is not a number."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
-    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
-
-
 def replay_table_view(actions: DataFrame, summaries: DataFrame,
                       size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """Replay each session's clicks and return the page its table finally shows.
@@ -218,7 +212,7 @@ def replay_table_view(actions: DataFrame, summaries: DataFrame,
     # Both inputs derive from the same click table; fresh names keep the
     # co-group keys unambiguous. A fixed partition count on both sides keeps
     # adaptive execution from folding the replay into a few Python tasks.
-    parts = _partition_count(actions.sparkSession)
+    parts = partition_count(actions.sparkSession)
     clicks = clicks.select(*[F.col(c).alias(c) for c in clicks.columns]).repartition(
         parts, "session_id")
     table = table.select(*[F.col(c).alias(c) for c in table.columns]).repartition(

@@ -21,13 +21,16 @@ def summarize_offers(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
     return summarize_rows(offers, keep, **extra).distinct()
 
 
-def summarize_offers_by_search(offers: DataFrame, keep=(), **extra: Column) -> DataFrame:
+def summarize_offers_by_search(offers: DataFrame, keep=(), tasks: int | None = None,
+                               **extra: Column) -> DataFrame:
     """Like :func:`summarize_offers`, with the rows clustered by search_id.
 
     For per-search ordering and paging: the one exchange on search_id serves
-    both the copy removal and the per-search windows that follow.
+    both the copy removal and the per-search windows that follow. ``tasks`` fixes the
+    number of partitions, for writers that spend their time on files.
     """
-    return summarize_rows(offers, keep, **extra).repartition("search_id").distinct()
+    by = ["search_id"] if tasks is None else [tasks, "search_id"]
+    return summarize_rows(offers, keep, **extra).repartition(*by).distinct()
 
 
 def summary_columns(offers: DataFrame, *columns: str, keep=(), **extra: Column) -> DataFrame:

@@ -44,3 +44,13 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def partition_count(spark: SparkSession) -> int:
+    """Tasks for work that is slow for its bytes, such as writing many small files.
+
+    Adaptive execution merges small partitions, except where their number is given. This is
+    the session's number of shuffle partitions, or its parallelism where that is no number.
+    """
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if str(setting).isdigit() else spark.sparkContext.defaultParallelism
