@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens import schema
-from offerlens.operators import fares
+from offerlens.operators import fares, stats
 from offerlens.sources import tables
 from tests.oracle import data_dir
 
@@ -91,3 +91,13 @@ def test_estimates_do_not_see_later_fares(spark):
     assert one == two and set(one) == {"c", "d"}
     assert one["d"] == pytest.approx((50 * 70) ** 0.5) and 50 < one["c"] < one["d"]
     assert fares.estimate_fares(stored, "2026-03-01 00:00:00").isEmpty()
+
+
+def test_route_reports_on_offers_worked_out_by_hand(spark):
+    rows = [offer("a", "AAA-BBB", "50.00", 1), offer("a", "AAA-BBB", "70.00", 1, pos=1), offer("b", "AAA-BBB", "30.00", 2),
+            offer("b", "AAA-BBB", "1.00", 2, pos=1, currency="USD"), offer("b", "AAA-BBB", "n/a", 2, pos=2)]
+    stored = offers(spark, *rows, rows[0])
+    euros, = stats.route_price_stats(stats.priced_summaries(stored)).where("currency = 'EUR'").collect()
+    assert tuple(euros) == ("AAA", "BBB", "EUR", 3, 2, Decimal("30.00"), Decimal("70.00"), 50.0)
+    carrier, = stats.cheapest_per_carrier_route(stats.priced_summaries(stored, "carrier")).where("currency = 'EUR'").collect()
+    assert tuple(carrier) == ("AAA", "BBB", "XA", "EUR", 3, Decimal("30.00"), "b", 0)
