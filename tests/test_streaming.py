@@ -108,3 +108,15 @@ def test_stream_reads_a_table_of_part_files(spark, scratch):
              .trigger(availableNow=True).start(f"{scratch}/copy"))
     query.awaitTermination(120)
     assert spark.read.parquet(f"{scratch}/copy").count() == 40
+
+
+def test_price_alerts_after_restart_equal_batch(spark, scratch):
+    arriving = os.path.join(scratch, "arriving")
+    paths = _split("odd", "flight_offers", os.path.join(scratch, "all"))
+    os.makedirs(arriving)
+    for batch in (paths[2:], paths[:2]):
+        for p in batch:
+            os.link(p, os.path.join(arriving, os.path.basename(p)))
+        arrived = tables.stream_folder(spark, arriving, schema.STORED_OFFER, files_per_batch=1)
+        alerts = streams.stream_price_alerts(spark, data_dir("odd"), os.path.join(scratch, "job"), offers=arrived)
+    assert_same(alerts, duck(data_dir("odd")), streams.STREAM_PRICE_ALERTS_SQL)
