@@ -18,15 +18,21 @@ from offerlens.llm.words import shingles, slices, split_words, text_buffer
 PERCENT = 80
 #: Independent trees. A linked pair stays together at a tree's root branch with probability 0.8
 #: or more, so one tree finds it in a small node that often, and eight miss 0.2^8 = 3 in a million.
+#: Below large nodes a tree misses 0.214 of the pairs at exactly 0.8, and eight 4 in a million.
 TREES = 8
-#: Further minwise values, from which nodes that are still large choose their branches.
-DEEPER = 32
+#: Branches of a large root node; so many that hardly any pair in it is lost further down.
+BRANCHES = 8
+#: Further minwise values of each tree, from which its large nodes choose their branches.
+DEEPER = 64
 #: Nodes of up to so many documents are compared exhaustively.
 NODE = 1024
+#: A large node with up to so many documents unlike one of them is compared without branching.
+APART = 64
 #: Levels after which a node that is still large holds documents alike almost throughout.
 LEVELS = 12
 
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, TREES + DEEPER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(
+    1, 1 << 63, (TREES, 1 + DEEPER), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -39,49 +45,91 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def _summaries(words: int) -> Callable:
-    """Per document: set size, a digest of the set, and its minwise values."""
+    """Per document: set size, a digest of the set, and its minwise value for each tree's root."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, minima = [], [], []
             for own in shingle_sets(batch["text"], words):
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own, digest_size=16).digest())
-                minima.append([int((own * f).min() >> np.uint64(32)) for f in _FACTORS] if len(own) else [])
+                minima.append([int((own * f).min() >> np.uint64(32)) for f in _FACTORS[:, 0]] if len(own) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(minima, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "minima"])
     return run
 
 
-def _small_nodes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _deeper_values(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """(doc_id, tree, minima): the further minwise values for each tree of `members` (doc_id, tree)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, trees, minima = [], [], []
+            for doc, among, own in zip(batch["doc_id"].to_pylist(), batch["trees"].to_pylist(),
+                                       shingle_sets(batch["text"], words)):
+                for tree in among:
+                    parts = [np.multiply.outer(_FACTORS[tree, 1:], own[at : at + 4096]).min(axis=1)
+                             for at in range(0, len(own), 4096)]
+                    ids.append(doc)
+                    trees.append(tree)
+                    minima.append((np.min(parts, axis=0) >> np.uint64(33)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(trees, pa.int32()), pa.array(minima, pa.list_(pa.int32()))],
+                ["doc_id", "tree", "minima"])
+
+    trees = members.groupBy("doc_id").agg(F.collect_set("tree").alias("trees"))
+    return documents.join(trees, "doc_id").select("doc_id", "trees", "text").mapInArrow(
+        run, "doc_id long, tree int, minima array<int>")
+
+
+def _alike_nodes(parents: DataFrame, percent: int) -> DataFrame:
+    """Nodes in which, by their minwise values, hardly any document is unlike the first one."""
+    pivots = parents.groupBy("node").agg(F.min_by("minima", "doc_id").alias("_pivot"))
+    equal = F.size(F.filter(F.zip_with("minima", "_pivot", lambda x, y: x == y), lambda same: same))
+    return parents.join(pivots, "node").groupBy("node").agg(
+        F.count_if(100 * equal < percent * DEEPER).alias("apart")).where(F.col("apart") <= APART).select("node")
+
+
+def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Branch all sets until their nodes are small: (node, doc_id) of the small nodes with two
-    documents or more, and of nodes that stay large.
+    documents or more, and of large nodes whose documents are alike.
 
-    A large node has 100 / percent branches on average, so that a pair at the least linked
-    similarity shares one branch a level on average, however long its path.
+    A large node has 120 / percent branches on average, more than 100 / percent, so that a pair
+    at the least linked similarity shares more than one branch a level and doesn't die out,
+    however long its path.
     """
-    frontier = sets.select("doc_id", F.posexplode(F.slice("minima", 1, TREES)).alias("_tree", "_value")).select(
-        F.xxhash64("_tree", "_value").alias("node"), "doc_id")
-    small = []
+    frontier = sets.select("doc_id", F.posexplode("minima").alias("tree", "_value")).select(
+        F.xxhash64("tree", "_value").alias("node"), "tree", "doc_id")
+    small, alike = [], []
     for level in range(LEVELS):
         frontier = stored(frontier, "join_frontier")
         counts = stored(frontier.groupBy("node").agg(
             F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members")).where("n > 1"),
             "join_nodes")
         # several trees often gather the same documents; one such node is enough
-        once = counts.where(F.col("n") <= NODE).groupBy("n", "members").agg(F.min("node").alias("node"))
-        small.append(frontier.join(stored(once.select("node"), "join_small"), "node"))
+        once = counts.groupBy("n", "members").agg(F.min("node").alias("node"))
+        small.append(frontier.join(stored(once.where(F.col("n") <= NODE).select("node"), "join_small"), "node"))
         large = stored(counts.where(F.col("n") > NODE).select("node"), "join_large")
         if large.isEmpty():
-            return _union(small), frontier.limit(0)
+            break
         parents = frontier.join(large, "node")
         if level == LEVELS - 1:
-            return _union(small), parents
-        branch = F.explode(F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < 100_000 // percent - 1000,
-                                  F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-        value = F.expr(f"minima[{TREES} + pmod(xxhash64(node, branch), {DEEPER})]")
-        frontier = parents.withColumn("branch", branch).join(sets.select("doc_id", "minima"), "doc_id").select(
-            F.xxhash64("node", "branch", value).alias("node"), "doc_id")
+            alike.append(parents.join(once.select("node"), "node", "left_semi"))
+            break
+        if level == 0:
+            deeper = stored(_deeper_values(documents, parents, words), "join_minima")
+        parents = parents.join(deeper, ["doc_id", "tree"])
+        done = stored(_alike_nodes(parents, percent), "join_alike_nodes")
+        alone = done.join(counts, "node").groupBy("n", "members").agg(F.min("node").alias("node"))
+        alike.append(frontier.join(alone.select("node"), "node"))
+        thousandths = 120_000 // percent
+        more = F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < thousandths % 1000, 1).otherwise(0)
+        branches = F.lit(BRANCHES) if level == 0 else F.lit(thousandths // 1000) + more
+        value = F.expr(f"minima[(pmod(xxhash64(node, tree), {DEEPER}) + branch) % {DEEPER}]")
+        frontier = parents.join(done, "node", "left_anti").withColumn(
+            "branch", F.explode(F.sequence(F.lit(1), branches))).select(
+            F.xxhash64("node", "branch", value).alias("node"), "tree", "doc_id")
+    return (_union(small).select("node", "doc_id"),
+            _union(alike or [frontier.limit(0)]).select("node", "doc_id"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -156,7 +204,7 @@ def _with_sets(documents: DataFrame, members: DataFrame, words: int) -> DataFram
 
 
 def _large_node_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links in nodes that never became small: their documents are alike almost throughout.
+    """Links in large nodes whose documents are alike almost throughout.
 
     All are compared with one of them, the pivot. Those not linked with it are few; they are
     compared with the whole node. So every link that joins two components is found.
@@ -204,7 +252,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
         _summaries(words), "doc_id long, n_shingles long, digest binary, minima array<long>"), "join_summaries")
     sets = stored(summaries.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("minima").alias("minima")).where("doc_id is not null"), "join_sets")
-    small, large = _small_nodes(sets, percent)
+    small, large = _small_nodes(sets, documents, words, percent)
     tasks = task_count(documents.sparkSession)
     links = (_with_sets(documents, small, words).repartition(tasks, "node").sortWithinPartitions("node")
              .mapInArrow(_compare_nodes(percent), "a long, b long"))

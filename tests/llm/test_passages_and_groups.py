@@ -78,6 +78,19 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_pairs_deep_in_large_nodes_are_found(spark):
+    shared = " ".join(f"common{i}" for i in range(43))  # 40 of the 54 shingles of every document
+    texts = []
+    for pair in range(1500):
+        own = " ".join(f"own{pair}x{i}" for i in range(8))
+        texts += [f"{shared} {own} " + " ".join(f"{side}{pair}x{i}" for i in range(6)) for side in "ab"]
+    first, second = _shingles(texts[0], 4), _shingles(texts[1], 4)
+    assert 100 * len(first & second) == 80 * len(first | second)
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], TEXTS)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(rows, words=4).collect()}
+    assert got == {i: i - i % 2 for i in range(3000)}
+
+
 def test_one_document_of_each_group_stays_whole(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.createDataFrame([(2, text, "b"), (1, text, "a"), (3, None, None)], TEXTS)
