@@ -102,9 +102,11 @@ def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int
     small, alike = [], []
     for level in range(LEVELS):
         frontier = stored(frontier, "join_frontier")
+        # two sums of independent hashes tell nodes apart; one alone is too narrow for millions of pairs
+        members = F.struct(F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("a"),
+                           F.sum(F.xxhash64("doc_id", F.lit(1)) % (1 << 40)).alias("b"))
         counts = stored(frontier.groupBy("node").agg(
-            F.count("*").alias("n"), F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("members")).where("n > 1"),
-            "join_nodes")
+            F.count("*").alias("n"), members.alias("members")).where("n > 1"), "join_nodes")
         # several trees often gather the same documents; one such node is enough
         once = counts.groupBy("n", "members").agg(F.min("node").alias("node"))
         small.append(frontier.join(stored(once.where(F.col("n") <= NODE).select("node"), "join_small"), "node"))

@@ -91,6 +91,14 @@ def test_pairs_deep_in_large_nodes_are_found(spark):
     assert got == {i: i - i % 2 for i in range(3000)}
 
 
+def test_pairs_whose_hashes_have_equal_sums_are_both_found(spark):
+    # xxhash64(doc_id) % 2^40 adds up to the same number for both pairs
+    pairs = [(1716, 2592), (2003, 4374)]
+    rows = [(i, " ".join(f"w{pair[0]}x{k}" for k in range(30 + (i == pair[1]))), "") for pair in pairs for i in pair]
+    got = near_duplicates(spark.createDataFrame(rows, TEXTS), words=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {1716: 1716, 2592: 1716, 2003: 2003, 4374: 2003}
+
+
 def test_one_document_of_each_group_stays_whole(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.createDataFrame([(2, text, "b"), (1, text, "a"), (3, None, None)], TEXTS)
