@@ -1,11 +1,15 @@
-"""Remove passages that occur more than once, by sorting suffixes one bucket at a time.
+"""Remove passages that occur more than once, by matching suffixes one bucket at a time.
 
 A passage is a string of LENGTH bytes. Comparing all suffixes that deep would mean moving each
 of them, so a sample of positions, the anchors, covers every passage: an anchor is where the
 smallest hash of CORE bytes within the passage stands. Equal passages have their anchors at
 the same place, so the anchor's rank (a fingerprint shared by equal strings) settles long ties.
-Suffixes are bucketed by that rank. Only buckets with several suffixes are sorted further, first
+Suffixes are bucketed by that rank. Only buckets with several suffixes are compared further, first
 by runs of neighbouring suffixes and last one by one, and just where a repeat begins or ends.
+
+Within a bucket, equal fingerprints are grouped and suffixes are not sorted: a passage is cut if
+it occurs elsewhere, whatever its place in the order, and a run of suffixes takes one fingerprint
+where sorting would move the text of each.
 """
 
 from __future__ import annotations
@@ -92,7 +96,7 @@ def _split(length: int, size: int) -> Callable:
     return run
 
 
-def _sort_buckets(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _match_buckets(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decide runs of suffixes as far as their fingerprints allow.
 
     Returns those whose passages all occur elsewhere, and the runs to be cut and compared again:
@@ -121,10 +125,10 @@ def repeated_starts(texts: DataFrame, packed: DataFrame, length: int = LENGTH, c
 
     `texts` has row and text, `packed` the same texts compressed: row, n_bytes, packed.
     """
-    whole, again = _sort_buckets(texts.mapInArrow(_find_runs(length, core), _SUFFIXES))
+    whole, again = _match_buckets(texts.mapInArrow(_find_runs(length, core), _SUFFIXES))
     needed = stored(_with_texts(packed, again), "suffix_texts")
-    part, again = _sort_buckets(needed.mapInArrow(_split(length, RUN), _SUFFIXES))
-    single, _ = _sort_buckets(_with_texts(needed.drop("runs"), again).mapInArrow(_split(length, 1), _SUFFIXES))
+    part, again = _match_buckets(needed.mapInArrow(_split(length, RUN), _SUFFIXES))
+    single, _ = _match_buckets(_with_texts(needed.drop("runs"), again).mapInArrow(_split(length, 1), _SUFFIXES))
     return whole.union(part).union(single)
 
 
