@@ -18,7 +18,7 @@ from offerlens.llm.words import NOT_ALPHANUMERIC, Words, mix, slices, split_word
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 #: Words of the window in which SIMILARITY must hold; items of fewer words are compared whole.
 WINDOW = 13
-#: Items of fewer words are too short to tell a copy from chance and match nothing.
+#: Items of fewer words are too short to tell a changed copy from chance; all their words must agree.
 SHORTEST = 8
 SIMILARITY = 0.8
 #: Benchmark text that is sent to all tasks at once. A larger benchmark is handled in parts.
@@ -33,7 +33,7 @@ class Benchmark(NamedTuple):
 
     ids: np.ndarray
     words: Words
-    seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # is a hash there; hashes; places
+    seeds: list[tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray]]  # seed; is a hash there; hashes; places
 
 
 def seed_hashes(hashes: np.ndarray, seed: tuple[int, ...]) -> np.ndarray:
@@ -49,14 +49,15 @@ def index_benchmark(ids: list[int], texts: list[str | None]) -> Benchmark:
     data, bounds = text_buffer(pa.array(texts, pa.string()))
     words = split_words(data, bounds, NOT_ALPHANUMERIC)
     item = np.repeat(np.arange(len(ids)), np.diff(words.first))
-    seeds = []
-    for seed in SEEDS:
+    length, seeds = np.diff(words.first), []
+    short = [(tuple(range(n)), length == n) for n in np.unique(length[(length > 0) & (length < SHORTEST)])]
+    for seed, items in [(seed, length >= SHORTEST) for seed in SEEDS] + short:
         hashes = seed_hashes(words.hashes, seed)
-        at = np.flatnonzero(item[: len(hashes)] == item[seed[-1] :])
+        at = np.flatnonzero((item[: len(hashes)] == item[seed[-1] :]) & items[item[: len(hashes)]])
         at = at[np.argsort(hashes[at], kind="stable")]
         there = np.zeros(1 << 20, dtype=bool)
         there[hashes[at] >> np.uint64(44)] = True
-        seeds.append((there, hashes[at], at))
+        seeds.append((seed, there, hashes[at], at))
     return Benchmark(np.array(ids, dtype=np.int64), words, seeds)
 
 
@@ -65,7 +66,7 @@ def _lines(words: Words, benchmark: Benchmark) -> tuple[np.ndarray, np.ndarray,
     document = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     item = np.repeat(np.arange(len(benchmark.ids)), np.diff(benchmark.words.first))
     found = []
-    for seed, (there, hashes, places) in zip(SEEDS, benchmark.seeds):
+    for seed, there, hashes, places in benchmark.seeds:
         codes = seed_hashes(words.hashes, seed)
         at = np.flatnonzero(there[codes >> np.uint64(44)])
         low = np.searchsorted(hashes, codes[at], side="left")
@@ -91,9 +92,9 @@ def overlaps(words: Words, benchmark: Benchmark) -> list[tuple[int, int, int, in
     document, item, shift = _lines(words, benchmark)
     length = np.diff(benchmark.words.first)[item]
     best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-    for n in np.unique(length[length >= SHORTEST]):
+    for n in np.unique(length):
         window = min(int(n), WINDOW)
-        need = math.ceil(SIMILARITY * window)
+        need = math.ceil(SIMILARITY * window) if n >= SHORTEST else window
         same_length = np.flatnonzero(length == n)
         for part in np.array_split(same_length, len(same_length) * int(n) // 1_000_000 + 1):
             theirs = benchmark.words.first[item[part], None] + np.arange(n)
@@ -135,8 +136,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are runs of letters and digits, upper and lower case alike. A passage counts if in
     some 13 neighbouring words of the item (in all of them, if it has 8 to 12) at least four
-    fifths stand in the document at the same places. Null and empty texts and items with fewer
-    words match nothing; equal items are each reported. Only `doc_id` and `text` are read.
+    fifths stand in the document at the same places. Items with fewer words count if the document
+    holds them word for word. Null and empty texts match nothing; equal items are each reported.
+    Only `doc_id` and `text` are read.
 
     The benchmark reaches the tasks in parts of bounded size, each with a scan of its own.
     """

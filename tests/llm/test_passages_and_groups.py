@@ -127,6 +127,15 @@ def test_benchmark_passages_tolerate_substitutions(spark, changed, found):
     assert left == ({2, 3, 4} if found else {1, 2, 3, 4})
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    documents = spark.createDataFrame(
+        [(1, "it asks: What is a FARE? here", "x"), (2, "what is the fare", "y"), (3, "fare what is a", "z")], TEXTS)
+    benchmark = spark.createDataFrame([(7, "What is a fare?"), (8, "asks"), (9, "?")], "item_id long, text string")
+    got = benchmark_overlaps(documents, benchmark).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 7, 4, 4, 2, 6), (1, 8, 1, 1, 1, 2)]
+    assert {r["doc_id"] for r in without_benchmark(documents, benchmark).collect()} == {2, 3}
+
+
 def test_empty_tables_stay_empty(spark):
     none = spark.createDataFrame([], TEXTS)
     assert remove_repeated_passages(none).isEmpty()
