@@ -1,9 +1,10 @@
 """Landing response files: summarising them, and merging them into stored offers."""
 
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from offerlens.operators.summary import summarize_offers
 from offerlens.sources import responses, results
+from offerlens.streaming.sinks import MergedTable
 
 SEARCH_COLUMNS = ["search_id", "request_id", "fetched_at", "origin", "destination",
                   "departure_date", "adults", "offer_pos"]
@@ -18,82 +19,109 @@ def summarize_responses(files: DataFrame, out_dir: str) -> DataFrame:
     Writes under ``out_dir``: ``summary`` (all summary rows, Parquet),
     ``records/search_id=<id>/`` (the five record fields as JSON, nulls kept,
     replacing all earlier records, so a search that became empty keeps none) and ``rejects`` (files
-    that are not valid JSON, with their path). Returns the written summary rows;
-    reading them back also cuts the lineage of the parse.
+    that are not valid JSON, with their path). Returns the written summary rows.
     """
     spark = files.sparkSession
-    parsed = responses.parse_responses(files)
-    summary = summarize_offers(parsed, ["origin", "destination", "departure_date", "adults"])
+    read = responses.read_files(files)
+    summary = summarize_offers(responses.offers_of(read), ["origin", "destination", "departure_date", "adults"])
     summary.select(*RESPONSE_SUMMARY).write.mode("overwrite").parquet(f"{out_dir}/summary")
     stored = spark.read.parquet(f"{out_dir}/summary")
     results.write_results(stored, f"{out_dir}/records")
-    responses.rejected_responses(files).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    responses.rejects_of(read).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return stored
 
 
-def response_offers(files: DataFrame, stored_layout: T.StructType) -> DataFrame:
-    """Offers of readable response files, shaped like the stored offer table.
+def read_for(files: DataFrame, stored_layout: T.StructType) -> DataFrame:
+    """Response files read once, with their offers shaped like the stored offer table.
 
-    The offer part of the stored layout is the parse schema, so fields the
-    provider sends but the table lacks are dropped and missing ones are null.
-    fetched_at is the file's arrival time.
+    The offer part of the stored layout is the parse schema, so fields the provider
+    sends but the table lacks are dropped and missing ones are null.
     """
     offer_fields = [f for f in stored_layout.fields if f.name not in SEARCH_COLUMNS]
-    parsed = responses.parse_responses(files, T.ArrayType(T.StructType(offer_fields)))
-    return (parsed.withColumnRenamed("received_at", "fetched_at")
+    return responses.read_files(files, T.ArrayType(T.StructType(offer_fields)))
+
+
+def landed_rows(read: DataFrame, stored_layout: T.StructType) -> DataFrame:
+    """Rows for the stored offer table from files of :func:`read_for`.
+
+    A search that found nothing has one row, whose offer_pos is null: it still replaces
+    older searches. fetched_at is the file's arrival time.
+    """
+    answered = read.where(F.col("status").isin(responses.READABLE, responses.EMPTY))
+    rows = answered.select("search_id", "request_id", F.col("received_at").alias("fetched_at"),
+                           *responses.request_columns(),
+                           F.posexplode_outer("offers").alias("offer_pos", "offer"))
+    return (rows.select("*", "offer.*")
             .select(*[F.col(f.name).cast(f.dataType) for f in stored_layout.fields]))
 
 
-def landed_searches(files: DataFrame) -> DataFrame:
-    """Searches of response files that are not rejected, with or without offers."""
-    status = responses.classify(files).where(
-        F.col("status").isin(responses.READABLE, responses.EMPTY))
-    return status.select("search_id", "request_id", F.col("received_at").alias("fetched_at"))
+def _answered() -> Column:
+    """What a search answers: its request, or only itself if none is known."""
+    return F.coalesce(F.concat(F.lit("request "), F.col("request_id").cast("string")),
+                      F.concat(F.lit("search "), F.col("search_id")))
+
+
+def newest_searches(rows: DataFrame) -> DataFrame:
+    """Offer rows of the newest search of each request, each row once.
+
+    The newest has the largest fetched_at, then the larger search_id. Searches without a
+    request are all kept; of a search that was stored again with other content, the later
+    version. The rows move once: they are matched and lose their copies by what they answer.
+    """
+    rows = rows.withColumn("_answered", _answered())
+    newest = rows.groupBy("_answered").agg(F.max(F.struct("fetched_at", "search_id")).alias("_newest"))
+    return (rows.join(newest, "_answered")
+            .where((F.col("search_id") == F.col("_newest.search_id"))
+                   & F.col("fetched_at").eqNullSafe(F.col("_newest.fetched_at")))
+            .dropDuplicates(["_answered", "search_id", "offer_pos"]).drop("_answered", "_newest"))
 
 
 def merge_offers(stored: DataFrame, files: DataFrame) -> DataFrame:
-    """The stored offer table after landing the response files.
+    """The stored offer table after landing the response files, as a new table.
 
-    Distinct stored rows plus the new rows; then for each non-null request_id
-    only its newest search (by fetched_at, ties by larger search_id) keeps its
-    rows, even when that search found nothing. Rows without a request are all
-    kept. Copies are removed by key, so landing the same files twice, or again
-    after a stop, gives the same table.
+    Per request only its newest search keeps its rows, even when it found nothing (see
+    :func:`newest_searches`), so landing the same files twice gives the same table.
     """
-    return merge_landed(stored, response_offers(files, stored.schema), landed_searches(files))
+    rows = landed_rows(read_for(files, stored.schema), stored.schema)
+    return newest_searches(stored.unionByName(rows)).where("offer_pos is not null")
 
 
-def merge_landed(stored: DataFrame, new_rows: DataFrame, new_searches: DataFrame) -> DataFrame:
-    """Merge landed offer rows and searches into stored offers (see :func:`merge_offers`).
+def offer_table(folder: str, layout: T.StructType) -> MergedTable:
+    """A merged offer table, partitioned by departure date.
 
-    Searches are compared on their own small table. Offer rows are read once, lose
-    the searches that a newer one of the same request replaces, and lose their
-    copies in the same partitioning; a null request_id is never replaced.
+    It has the columns of the stored offers, and a row without offer_pos for each search
+    that found nothing and is the newest of its request.
     """
-    rows = stored.unionByName(new_rows)
-    searches = (stored.select("search_id", "request_id", "fetched_at")
-                .unionByName(new_searches.select("search_id", "request_id", "fetched_at"))
-                .where(F.col("request_id").isNotNull())
-                .distinct())
-    newest_first = Window.partitionBy("request_id").orderBy(F.desc("fetched_at"), F.desc("search_id"))
-    replaced = (searches.withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") > 1).select("request_id", "search_id"))
-    return (rows.join(replaced, ["request_id", "search_id"], "left_anti")
-            .dropDuplicates(["request_id", "search_id", "offer_pos"]).select(*stored.columns))
+    return MergedTable(folder, layout, partition="departure_date", key="search_id")
+
+
+def land_rows(table: MergedTable, rows: DataFrame) -> None:
+    """Merge rows of :func:`landed_rows` into the table, rewriting only the dates that they
+    or the searches they replace belong to. Doing it again changes nothing."""
+    spark = rows.sparkSession
+    answered = rows.select(_answered().alias("_answered")).distinct()
+    replaced = (table.read(spark).select("departure_date", _answered().alias("_answered"))
+                .join(answered, "_answered", "left_semi"))
+    # a calendar bounds the number of dates
+    dates = [r[0] for r in replaced.select("departure_date").union(rows.select("departure_date")).distinct().collect()]
+    if dates:
+        table.replace(newest_searches(table.partitions(spark, dates).unionByName(rows)), dates)
 
 
 def ingest_responses(stored: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
-    """Land response files into a new version of the stored offer table.
+    """Land response files in the offer table of ``out_dir`` and return its offers.
 
-    Writes ``offers`` (the merged table, every stored column, partitioned by
-    departure_date so later route-and-date reads prune partitions) and
-    ``quarantine`` (unreadable files with their path) under ``out_dir``, and
-    returns the written offers.
+    The first run makes the table from the ``stored`` offers and the files. Later runs
+    merge their files into it, rewriting only the departure dates that these touch.
+    ``quarantine`` holds the last run's unreadable files with their path.
     """
-    spark = stored.sparkSession
-    responses.rejected_responses(files).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    # Rebalancing on departure_date gives each task few date folders; adaptive
-    # execution splits a busy date over several tasks.
-    (merge_offers(stored, files).hint("rebalance", "departure_date")
-     .write.mode("overwrite").partitionBy("departure_date").parquet(f"{out_dir}/offers"))
-    return spark.read.schema(stored.schema).parquet(f"{out_dir}/offers")
+    spark, layout = stored.sparkSession, stored.schema
+    table = offer_table(out_dir, layout)
+    read = read_for(files, layout)
+    responses.rejects_of(read).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    rows = landed_rows(read, layout)
+    if table.exists(spark):
+        land_rows(table, rows)
+    else:
+        table.create(newest_searches(stored.unionByName(rows)))
+    return table.read(spark).where("offer_pos is not null")

@@ -10,6 +10,7 @@ stopped.
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from offerlens import schema
+from offerlens.operators import landing
 from offerlens.plans.reference_sql import OFFER_SEGMENTS, SEARCH_FARES, VALID_REQUESTS, with_ctes
 from offerlens.sources import tables
 from offerlens.storage import run_folder
@@ -86,12 +87,11 @@ def stream_latest_search_per_request(spark: SparkSession, tables_dir: str,
     out = _out(spark, "stream_latest_search_per_request", out_dir)
     stream = source if source is not None else tables.stream_table(
         spark, tables_dir, "flight_offers", schema.STORED_OFFER)
-    seen = BatchLog(f"{out}/pairs", jobs.PAIR_LOG, partitions=["bucket"])
-    latest = BatchLog(f"{out}/latest", jobs.LATEST_LOG, partitions=["bucket"])
+    table = jobs.latest_search_table(f"{out}/latest")
     run_until_caught_up(stream.select("request_id", "search_id", "fetched_at"),
-                        jobs.latest_search_upserter(seen, latest), f"{out}/checkpoint")
-    return latest.latest(spark, ["request_id"]).select("request_id", "search_id", "fetched_at",
-                                                       "searches")
+                        jobs.latest_search_upserter(table), f"{out}/checkpoint")
+    return table.read(spark).select("request_id", "search_id", "fetched_at",
+                                    F.size("found").cast("long").alias("searches"))
 
 
 def stream_ingest_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -102,13 +102,12 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str, out_dir: str |
     stream = source if source is not None else tables.stream_table(
         spark, tables_dir, "offer_responses", schema.RESPONSE_FILE)
     quarantine = BatchLog(f"{out}/quarantine", jobs.QUARANTINE)
-    searches = BatchLog(f"{out}/searches", jobs.LANDED_SEARCH)
-    offers = BatchLog(f"{out}/offers", stored.schema)
-    run_until_caught_up(stream, jobs.response_lander(quarantine, searches, offers, stored.schema),
-                        f"{out}/checkpoint")
-    merged = jobs.merged_offers(stored, searches, offers, spark)
-    return merged.select("search_id", "offer_pos", "request_id", "fetched_at",
-                         F.col("id").alias("offer_id"))
+    table = landing.offer_table(f"{out}/offers", stored.schema)
+    if not table.exists(spark):
+        table.create(landing.newest_searches(stored))
+    run_until_caught_up(stream, jobs.response_lander(quarantine, table), f"{out}/checkpoint")
+    return table.read(spark).where("offer_pos is not null").select(
+        "search_id", "offer_pos", "request_id", "fetched_at", F.col("id").alias("offer_id"))
 
 
 def stream_price_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from offerlens import schema
 from offerlens.functions import path_value
 from offerlens.functions.times import wall_clock
+from offerlens.storage import materialize
 
 OFFERS_JSON = T.ArrayType(schema.OFFER)
 
@@ -137,22 +138,40 @@ def request_columns(path="path"):
     ]
 
 
-def parse_responses(files: DataFrame, offer_type: T.DataType = OFFERS_JSON) -> DataFrame:
-    """One nested offer row per array element (or per single object) of every
-    readable ``.json`` file, with offer_pos and the request from the path."""
-    readable = classify(files, offer_type).where(F.col("status") == READABLE)
-    return readable.select(
+def read_files(files: DataFrame, offer_type: T.ArrayType = OFFERS_JSON) -> DataFrame:
+    """Response files classified and parsed once, without their text, for jobs that
+    derive several outputs from them; see :func:`offers_of` and :func:`rejects_of`."""
+    return materialize(_without_text(classify(files, offer_type)))
+
+
+def _without_text(classified: DataFrame) -> DataFrame:
+    return classified.withColumn("body_chars", F.length("body").cast("bigint")).drop("body")
+
+
+def offers_of(classified: DataFrame) -> DataFrame:
+    """One nested offer row per element of every readable file."""
+    return classified.where(F.col("status") == READABLE).select(
         "search_id", "request_id", "received_at", *request_columns(),
         F.posexplode("offers").alias("offer_pos", "offer"),
     ).select("search_id", "request_id", "received_at", "origin", "destination",
              "departure_date", "adults", F.col("offer_pos").cast("int"), "offer.*")
 
 
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """The files that aren't valid JSON, of those :func:`read_files` read."""
+    return (classified.where(F.col("status") == REJECTED)
+            .select("search_id", "path", "received_at", "body_chars"))
+
+
+def parse_responses(files: DataFrame, offer_type: T.ArrayType = OFFERS_JSON) -> DataFrame:
+    """One nested offer row per array element (or per single object) of every
+    readable ``.json`` file, with offer_pos and the request from the path."""
+    return offers_of(classify(files, offer_type))
+
+
 def rejected_responses(files: DataFrame) -> DataFrame:
     """``.json`` files whose non-empty body is not valid JSON, to fetch again."""
-    return (classify(files).where(F.col("status") == REJECTED)
-            .select("search_id", "path", "received_at",
-                    F.length("body").cast("bigint").alias("body_chars")))
+    return rejects_of(_without_text(classify(files)))
 
 
 def response_file_health(files: DataFrame) -> DataFrame:

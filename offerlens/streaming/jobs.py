@@ -6,9 +6,10 @@ copy removal on (id, event time) so copies leave the state once the watermark
 passes, and windowed counts emitted in update mode into a keyed batch log.
 Click bursts need merging of gaps across late data, which session windows
 cannot emit in update mode, so they keep per-session state in
-``applyInPandasWithState``. Tables that must take every row exactly once
-(summaries, landed offers, newest search per request) keep that knowledge in
-the sink: each batch is compared with what earlier batches wrote.
+``applyInPandasWithState``. Tables that must take every row exactly once keep that
+knowledge in the sink: summaries are compared with those of earlier batches, and
+landed offers and the newest search per request are merged into the partitions
+of their table that a batch touches.
 """
 
 import json
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from offerlens.operators.fares import price_alerts, search_fares
-from offerlens.operators.landing import landed_searches, merge_landed, response_offers
+from offerlens.operators.landing import land_rows, landed_rows, read_for
 from offerlens.operators.requests import check_requests
 from offerlens.operators.summary import summarize_rows
 from offerlens.sources import responses
-from offerlens.streaming.sinks import BATCH, BatchLog
+from offerlens.streaming.sinks import BATCH, BatchLog, MergedTable
 from offerlens.functions.times import epoch_micros, instant, wall_clock, wall_clock_from_micros
 
 # Lateness bounds of the sources plus one hour of margin: rows up to this late
@@ -173,64 +174,47 @@ def summary_appender(log: BatchLog):
     return append
 
 
-PAIR_LOG = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
+# One row per request. found holds the few searches made for it, so that a search that
+# arrives twice counts once.
+LATEST_SEARCH = T.StructType([
+    T.StructField("id_range", T.LongType()),
     T.StructField("request_id", T.LongType()),
     T.StructField("search_id", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("found", T.ArrayType(T.StringType())),
 ])
 
-LATEST_LOG = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("search_id", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("searches", T.LongType()),
-])
+# Request ids in one partition: three days, as ids count milliseconds above their low 22
+# bits. New searches mostly answer new requests, so that a batch touches few ranges.
+REQUEST_RANGE = 1 << 50
 
 
-# Request logs are partitioned by a hash bucket of request_id, so comparing a
-# batch with earlier batches reads only the buckets the batch touches.
-REQUEST_BUCKETS = 64
+def latest_search_table(folder: str) -> MergedTable:
+    return MergedTable(folder, LATEST_SEARCH, partition="id_range", key="request_id")
 
 
-def request_bucket():
-    return F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_BUCKETS)).cast("int").alias("bucket")
-
-
-def latest_search_upserter(seen: BatchLog, latest: BatchLog):
+def latest_search_upserter(table: MergedTable, span: int = REQUEST_RANGE):
     """foreachBatch function keeping the newest search of every request.
 
-    ``seen`` logs each (request, search) pair once; ``latest`` is keyed by
-    request_id and receives, per batch, the updated rows of the requests the
-    batch touched: search count and newest search (by fetched_at, ties by larger
-    search_id), even when an older search arrives after a newer one.
+    The newest has the largest fetched_at, then the larger search_id, even when an older
+    search arrives after it. Only the ranges of request ids in the batch are rewritten, and
+    a batch that is run again changes nothing.
     """
     def upsert(offers: DataFrame, batch_id: int) -> None:
         spark = offers.sparkSession
-        pairs = (offers.where(F.col("request_id").isNotNull())
-                 .select(request_bucket(), "request_id", "search_id", "fetched_at").distinct())
-        buckets = pairs.select("bucket").distinct()
-        earlier = (seen.before(spark, batch_id).join(buckets, "bucket", "left_semi")
-                   .select("bucket", "request_id", "search_id"))
-        fresh = pairs.join(earlier, ["bucket", "request_id", "search_id"], "left_anti").persist()
-        seen.write(fresh, batch_id)
-        touched = fresh.select("bucket", "request_id").distinct()
-        previous = (latest.before(spark, batch_id)
-                    .join(touched.select("bucket").distinct(), "bucket", "left_semi"))
-        previous = (latest.newest(previous, ["request_id"])
-                    .join(touched, ["bucket", "request_id"], "left_semi"))
-        added = (fresh.groupBy("bucket", "request_id")
-                 .agg(F.count(F.lit(1)).alias("_added"),
-                      F.max(F.struct("fetched_at", "search_id")).alias("_new")))
-        newest = F.greatest(F.col("_new"), F.struct(F.col("fetched_at"), F.col("search_id")))
-        merged = (added.join(previous.drop("bucket"), "request_id", "left")
-                  .select("bucket", "request_id", newest.alias("_n"),
-                          (F.col("_added") + F.coalesce("searches", F.lit(0))).alias("searches"))
-                  .select("bucket", "request_id", F.col("_n.search_id").alias("search_id"),
-                          F.col("_n.fetched_at").alias("fetched_at"), "searches"))
-        latest.write(merged, batch_id)
-        fresh.unpersist()
+        arrived = (offers.where(F.col("request_id").isNotNull())
+                   .groupBy(F.floor(F.col("request_id") / span).alias("id_range"), "request_id")
+                   .agg(F.max(F.struct("fetched_at", "search_id")).alias("newest"),
+                        F.collect_set("search_id").alias("found"))).persist()
+        ranges = [r[0] for r in arrived.select("id_range").distinct().collect()]
+        if ranges:
+            known = table.partitions(spark, ranges).select(
+                "id_range", "request_id", F.struct("fetched_at", "search_id").alias("newest"), "found")
+            merged = (known.unionByName(arrived).groupBy("id_range", "request_id")
+                      .agg(F.max("newest").alias("newest"),
+                           F.array_distinct(F.flatten(F.collect_list("found"))).alias("found")))
+            table.replace(merged.select("id_range", "request_id", "newest.search_id", "newest.fetched_at", "found"), ranges)
+        arrived.unpersist()
 
     return upsert
 
@@ -242,41 +226,19 @@ QUARANTINE = T.StructType([
     T.StructField("body_chars", T.LongType()),
 ])
 
-LANDED_SEARCH = T.StructType([
-    T.StructField("search_id", T.StringType()),
-    T.StructField("request_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-])
-
+def response_lander(quarantine: BatchLog, table: MergedTable):
+    """foreachBatch function landing each batch of response files in the offer table.
 
-def response_lander(quarantine: BatchLog, searches: BatchLog, offers: BatchLog,
-                    layout: T.StructType):
-    """foreachBatch function landing each batch of response files.
-
-    Unreadable files go to ``quarantine`` with their path; readable and empty
-    ``.json`` files are recorded in ``searches``; their offers, shaped like the
-    stored table (``layout``), go to ``offers``. The merge with the stored table
-    happens per request when the table is read (:func:`merged_offers`).
+    Unreadable files go to ``quarantine`` with their path. Each file is parsed once.
     """
     def land(files: DataFrame, batch_id: int) -> None:
-        files = files.persist()
-        quarantine.write(responses.rejected_responses(files), batch_id)
-        searches.write(landed_searches(files), batch_id)
-        offers.write(response_offers(files, layout), batch_id)
-        files.unpersist()
+        read = read_for(files, table.layout)
+        quarantine.write(responses.rejects_of(read), batch_id)
+        land_rows(table, landed_rows(read, table.layout))
 
     return land
 
 
-def merged_offers(stored: DataFrame, searches: BatchLog, offers: BatchLog,
-                  spark: SparkSession) -> DataFrame:
-    """The stored offer table with every landed batch merged in: the newest
-    search per request wins by fetched_at, whatever order files arrived in."""
-    landed = offers.read(spark).drop(BATCH)
-    return merge_landed(stored, landed.select(*stored.columns),
-                        searches.read(spark).drop(BATCH))
-
-
 SEARCHED = [
     T.StructField("origin", T.StringType()),
     T.StructField("destination", T.StringType()),

@@ -5,6 +5,9 @@ partition overwrite. A batch that is run again after a failure (Structured
 Streaming replays the batch recorded in the checkpoint's offset log with the
 same input) replaces its own partition, so a restart neither loses nor doubles
 rows. Readers resolve the log into the current table.
+
+A :class:`MergedTable` holds current rows instead: a merge rewrites the partitions
+it touches and leaves the files of all others alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
@@ -13,6 +16,16 @@ from pyspark.errors import AnalysisException
 BATCH = "batch_id"
 
 
+def _read_or_empty(spark: SparkSession, path: str, layout: T.StructType) -> DataFrame:
+    """The Parquet files of a folder; no rows before it is first written."""
+    try:
+        return spark.read.schema(layout).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], layout)
+
+
 class BatchLog:
     """A Parquet table written one micro-batch at a time."""
 
@@ -34,12 +47,7 @@ class BatchLog:
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows written so far, with their batch_id (empty before the first write)."""
         layout = T.StructType(list(self.layout.fields) + [T.StructField(BATCH, T.LongType())])
-        try:
-            return spark.read.schema(layout).parquet(self.path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return spark.createDataFrame([], layout)
+        return _read_or_empty(spark, self.path, layout)
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Rows of earlier batches: what a replayed batch must compare against."""
@@ -57,6 +65,70 @@ class BatchLog:
                 .where(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH))
 
 
+class MergedTable:
+    """A partitioned Parquet table of which a merge rewrites only some partitions.
+
+    The new content of those partitions is first written beside the table, then put in
+    their place. A merge that was stopped while it replaced them is finished by the next
+    use of the table, from the copy. One job at a time may merge into a table.
+    """
+
+    _STATE = T.StructType([T.StructField("state", T.StringType())])
+    _CREATED, _MERGE = 0, 1
+
+    def __init__(self, folder: str, layout: T.StructType, partition: str, key: str):
+        """``key`` is a column that is never null; a partition that lost all its rows
+        keeps one without a key, as an empty partition can't be written."""
+        self.layout, self.partition, self.key = layout, partition, key
+        self._rows, self._staged = f"{folder}/rows", f"{folder}/staged"
+        self._journal = BatchLog(f"{folder}/journal", self._STATE)
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether :meth:`create` has finished."""
+        return not self._journal.read(spark).where(F.col(BATCH) == self._CREATED).isEmpty()
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the whole table, replacing what a stopped attempt left."""
+        (rows.select(self.layout.fieldNames()).hint("rebalance", self.partition)
+         .write.mode("overwrite").partitionBy(self.partition).parquet(self._rows))
+        self._note(rows.sparkSession, "done", self._CREATED)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows (none before the table is first written)."""
+        self._finish(spark)
+        rows = _read_or_empty(spark, self._rows, self.layout)
+        return rows.where(F.col(self.key).isNotNull()).select(self.layout.fieldNames())
+
+    def partitions(self, spark: SparkSession, values: list) -> DataFrame:
+        """The current rows of some partitions; no other folder is read."""
+        column = F.col(self.partition)
+        wanted = column.isin([v for v in values if v is not None])
+        return self.read(spark).where(wanted | column.isNull() if None in values else wanted)
+
+    def replace(self, rows: DataFrame, values: list) -> None:
+        """Make ``rows`` the whole content of the partitions with these values."""
+        spark = rows.sparkSession
+        field = self.layout[self.partition]
+        kept = spark.createDataFrame([(v,) for v in values], T.StructType([field]))
+        (rows.select(self.layout.fieldNames()).unionByName(kept, allowMissingColumns=True)
+         .hint("rebalance", self.partition)
+         .write.mode("overwrite").partitionBy(self.partition).parquet(self._staged))
+        self._note(spark, "staged", self._MERGE)
+        self._finish(spark)
+
+    def _finish(self, spark: SparkSession) -> None:
+        staged = (F.col(BATCH) == self._MERGE) & (F.col("state") == "staged")
+        if self._journal.read(spark).where(staged).isEmpty():
+            return
+        (spark.read.schema(self.layout).parquet(self._staged)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.partition).parquet(self._rows))
+        self._note(spark, "done", self._MERGE)
+
+    def _note(self, spark: SparkSession, state: str, entry: int) -> None:
+        self._journal.write(spark.createDataFrame([(state,)], self._STATE), entry)
+
+
 def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str,
                         output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop.

@@ -191,10 +191,12 @@ def test_written_offers_summarise_like_the_stored_ones(spark, scratch):
     offers = stored_offers(spark, [("s1", EDGE_RESPONSE), ("0012", EDGE_RESPONSE)]).withColumn("numberOfBookableSeats", F.lit(4))
     results.write_offers(offers.union(offers), f"{scratch}/raw")
     results.write_offers(offers.where("search_id = 's1' and offer_pos < 3"), f"{scratch}/raw")
-    files = results.read_offer_files(spark, f"{scratch}/raw")
+    files = responses.read_landing_folder(spark, f"{scratch}/raw")
     assert {r.search_id: len(json.loads(r.body)) for r in files.collect()} == {"s1": 3, "0012": 10}
-    again = landing.summarize_responses(
-        files.withColumns({"request_id": F.lit(1).cast("long"), "received_at": F.lit(None).cast("timestamp_ntz")}), f"{scratch}/out")
+    written = [os.path.join(at, n) for at, _, names in os.walk(f"{scratch}/raw") for n in names if not n.endswith(".crc")]
+    assert sorted(map(os.path.basename, written)) == ["0012.json", "s1.json"]
+    assert "/origin=AAA/destination=BBB/departure_date=" in written[0]
+    again = landing.summarize_responses(files, f"{scratch}/out")
     kept = offers.where("search_id = '0012' or offer_pos < 3")
     route = ["origin", "destination", "departure_date", "adults"]
     assert sorted(again.collect(), key=repr) == \
