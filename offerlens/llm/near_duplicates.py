@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.llm.components import connected_components
@@ -26,10 +26,17 @@ BRANCHES = 8
 DEEPER = 64
 #: Nodes of up to so many documents are compared exhaustively.
 NODE = 1024
-#: A large node with up to so many documents unlike one of them is compared without branching.
-APART = 64
-#: Levels after which a node that is still large holds documents alike almost throughout.
+#: A large node isn't branched if its documents have so many percent of their minwise values in
+#: common with its most typical ones: branches would hardly be smaller, and multiply its rows.
+ALIKE = 50
+#: Documents of a node by which its most typical minwise values are told.
+TYPICAL = 256
+#: Levels after which a node that is still large isn't branched either.
 LEVELS = 12
+#: Documents, and bytes of their sets, that are held while the rest of a large node passes by.
+BLOCK, BLOCK_BYTES = 1024, 1 << 25
+#: Documents of a large node that pass by in one task.
+PASSING = 16_384
 
 _FACTORS = np.random.default_rng(11).integers(
     1, 1 << 63, (TREES, 1 + DEEPER), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,17 +88,22 @@ def _deeper_values(documents: DataFrame, members: DataFrame, words: int) -> Data
         run, "doc_id long, tree int, minima array<int>")
 
 
-def _alike_nodes(parents: DataFrame, percent: int) -> DataFrame:
-    """Nodes in which, by their minwise values, hardly any document is unlike the first one."""
-    pivots = parents.groupBy("node").agg(F.min_by("minima", "doc_id").alias("_pivot"))
-    equal = F.size(F.filter(F.zip_with("minima", "_pivot", lambda x, y: x == y), lambda same: same))
-    return parents.join(pivots, "node").groupBy("node").agg(
-        F.count_if(100 * equal < percent * DEEPER).alias("apart")).where(F.col("apart") <= APART).select("node")
+def _typical_documents(parents: DataFrame) -> DataFrame:
+    """(node, pivot, alike): a node's most typical document, and how many percent of their
+    minwise values its documents have in common with the most frequent ones."""
+    order = Window.partitionBy("node").orderBy(F.xxhash64("doc_id"), "doc_id")
+    some = parents.select("node", "doc_id", "minima").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= TYPICAL)
+    frequent = (some.select("node", F.posexplode("minima").alias("place", "value"))
+                .groupBy("node", "place").agg(F.mode("value", True).alias("value"))
+                .groupBy("node").agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("frequent")))
+    equal = F.size(F.filter(F.zip_with("minima", "frequent", lambda x, y: x == y), lambda same: same))
+    return parents.join(frequent, "node").groupBy("node").agg(
+        F.max_by("doc_id", F.struct(equal, "doc_id")).alias("pivot"), (F.avg(equal) * 100 / DEEPER).alias("alike"))
 
 
 def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Branch all sets until their nodes are small: (node, doc_id) of the small nodes with two
-    documents or more, and of large nodes whose documents are alike.
+    documents or more, and (node, doc_id, pivot) of large nodes whose documents are alike.
 
     A large node has 120 / percent branches on average, more than 100 / percent, so that a pair
     at the least linked similarity shares more than one branch a level and doesn't die out,
@@ -114,15 +126,13 @@ def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int
         if large.isEmpty():
             break
         parents = frontier.join(large, "node")
-        if level == LEVELS - 1:
-            alike.append(parents.join(once.select("node"), "node", "left_semi"))
-            break
         if level == 0:
             deeper = stored(_deeper_values(documents, parents, words), "join_minima")
         parents = parents.join(deeper, ["doc_id", "tree"])
-        done = stored(_alike_nodes(parents, percent), "join_alike_nodes")
-        alone = done.join(counts, "node").groupBy("n", "members").agg(F.min("node").alias("node"))
-        alike.append(frontier.join(alone.select("node"), "node"))
+        done = _typical_documents(parents)
+        done = stored(done if level == LEVELS - 1 else done.where(F.col("alike") >= ALIKE), "join_alike_nodes")
+        alone = done.join(counts, "node").groupBy("n", "members").agg(F.min(F.struct("node", "pivot")).alias("one"))
+        alike.append(frontier.join(alone.select("one.node", "one.pivot"), "node"))
         thousandths = 120_000 // percent
         more = F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < thousandths % 1000, 1).otherwise(0)
         branches = F.lit(BRANCHES) if level == 0 else F.lit(thousandths // 1000) + more
@@ -131,7 +141,7 @@ def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int
             "branch", F.explode(F.sequence(F.lit(1), branches))).select(
             F.xxhash64("node", "branch", value).alias("node"), "tree", "doc_id")
     return (_union(small).select("node", "doc_id"),
-            _union(alike or [frontier.limit(0)]).select("node", "doc_id"))
+            _union(alike or [frontier.limit(0).withColumn("pivot", F.col("doc_id"))]).select("node", "doc_id", "pivot"))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -205,20 +215,78 @@ def _with_sets(documents: DataFrame, members: DataFrame, words: int) -> DataFram
         F.explode("nodes").alias("node"), "doc_id", "tokens")
 
 
-def _large_node_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links in large nodes whose documents are alike almost throughout.
+def _large_node_links(rows: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Links in large nodes by which all of their linked documents are connected.
 
-    All are compared with one of them, the pivot. Those not linked with it are few; they are
-    compared with the whole node. So every link that joins two components is found.
+    `rows` has node, doc_id and tokens, `pivots` node and pivot. All documents are compared with
+    the pivot. Those not linked with it are then compared with the whole node, in blocks that
+    the node's documents pass by. So no link between two components is missed, and links within
+    the pivot's component cost nothing.
     """
     rows = stored(rows, "join_alike")
-    pivot = rows.groupBy("node").agg(F.min(F.struct("doc_id", "tokens")).alias("p")).select(
-        "node", F.col("p.doc_id").alias("b"), F.col("p.tokens").alias("others"))
+    pivot = rows.join(pivots.select("node", F.col("pivot").alias("doc_id")), ["node", "doc_id"]).select(
+        "node", F.col("doc_id").alias("b"), F.col("tokens").alias("others"))
     compared = stored(_linked(rows.join(stored(pivot, "join_pivots"), "node"), percent), "join_compared")
-    apart = rows.join(compared.where("not linked").select("node", F.col("a").alias("doc_id")), ["node", "doc_id"])
-    rest = _linked(rows.join(apart.select("node", F.col("doc_id").alias("b"), F.col("tokens").alias("others")),
-                             "node"), percent)
-    return compared.union(rest).where("linked").select("a", "b")
+    apart = compared.where("not linked").select("node", F.col("a").alias("doc_id"), F.lit(True).alias("apart"))
+    rows = stored(rows.join(apart, ["node", "doc_id"], "left"), "join_apart")
+    sizes = rows.groupBy("node").agg(
+        F.ceil(F.count("*") / PASSING).alias("parts"),
+        F.greatest(F.ceil(F.count("apart") / BLOCK), F.ceil(F.sum(F.when(F.col("apart"), F.octet_length("tokens"))) / BLOCK_BYTES)).alias("blocks"))
+    rows = rows.join(stored(sizes.where("blocks > 0"), "join_sizes"), "node")
+    each = {c: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{c}s") - 1)).alias(c) for c in ("part", "block")}
+    one = {c: F.pmod(F.xxhash64("doc_id", F.lit(c)), F.col(f"{c}s")).alias(c) for c in ("part", "block")}
+    held = rows.where("apart").select("node", one["block"], each["part"], F.lit(0).alias("passing"), "doc_id", "tokens")
+    passing = rows.select("node", each["block"], one["part"], F.lit(1).alias("passing"), "doc_id", "tokens")
+    place = ["node", "block", "part"]
+    rest = (held.union(passing).repartition(task_count(rows.sparkSession), *place).sortWithinPartitions(*place, "passing")
+            .mapInArrow(_pass_blocks(percent), "a long, b long"))
+    return compared.where("linked").select("a", "b").union(rest)
+
+
+class _Block:
+    """Shingle sets that others are compared with, and which of them are known to be connected."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray]):
+        self.ids, self.sizes, self.label = ids, np.array([len(s) for s in sets]), np.arange(len(sets))
+        tokens = np.concatenate(sets)
+        order = np.argsort(tokens, kind="stable")
+        self.tokens, self.owner = tokens[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def connect(self, doc: int, tokens: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+        """Links of a document with one of each connected group of the block that it is linked with."""
+        low, high = (np.searchsorted(self.tokens, tokens, side=side) for side in ("left", "right"))
+        n = high - low
+        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        common = np.bincount(self.owner[at], minlength=len(self.ids))
+        linked = np.flatnonzero(100 * common >= percent * (self.sizes + len(tokens) - common))
+        groups = np.unique(self.label[linked])
+        for group in groups:
+            if self.ids[group] != doc:
+                yield doc, self.ids[group]
+        if len(groups) > 1:
+            self.label[np.isin(self.label, groups)] = groups[0]
+
+
+def _pass_blocks(percent: int) -> Callable:
+    """Links between blocks and the documents that follow them. Rows come sorted by block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, ids, sets, block = None, [], [], None
+        for batch in batches:
+            found = []
+            for *own, passing, doc, tokens in zip(*(batch[c].to_pylist() for c in ("node", "block", "part", "passing", "doc_id")), batch["tokens"]):
+                if own != place:
+                    place, ids, sets, block = own, [], [], None
+                tokens = np.frombuffer(tokens.as_buffer(), dtype=np.uint64)
+                if not passing:
+                    ids.append(doc)
+                    sets.append(tokens)
+                elif sets or block:
+                    if block is None:
+                        block, sets = _Block(ids, sets), []
+                    found += block.connect(doc, tokens, percent)
+            a, b = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+    return run
 
 
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
@@ -259,7 +327,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = PERCENT
     links = (_with_sets(documents, small, words).repartition(tasks, "node").sortWithinPartitions("node")
              .mapInArrow(_compare_nodes(percent), "a long, b long"))
     if not large.isEmpty():
-        links = links.union(_large_node_links(_with_sets(documents, large, words), percent))
+        large = stored(large, "join_large_nodes")
+        pivots = large.select("node", "pivot").distinct()
+        links = links.union(_large_node_links(_with_sets(documents, large, words), pivots, percent))
     labels = connected_components(links)
     groups = stored(sets.join(labels, sets["doc_id"] == labels["id"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component")), "join_groups")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from offerlens.llm import near_duplicates as near_duplicates_module
 from offerlens.llm.components import connected_components
 from offerlens.llm.decontamination import benchmark_overlaps, without_benchmark
 from offerlens.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -91,6 +92,27 @@ def test_pairs_deep_in_large_nodes_are_found(spark):
     assert got == {i: i - i % 2 for i in range(3000)}
 
 
+@pytest.mark.parametrize("most_changes", [3, 12])
+def test_a_large_group_of_near_copies_equals_brute_force(spark, monkeypatch, most_changes):
+    for name, value in {"NODE": 32, "BLOCK": 50, "PASSING": 100}.items():
+        monkeypatch.setattr(near_duplicates_module, name, value)
+    chance = random.Random(8)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for i in range(400):
+        copy = list(base)
+        for k in range(chance.randrange(most_changes + 1)):
+            copy[chance.randrange(200)] = f"new{i}x{k}"
+        texts.append(" ".join(copy))
+    sets = [_shingles(t, 4) for t in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    label = list(range(len(texts)))
+    for _ in range(20):
+        for i, j in links:
+            label[i] = label[j] = min(label[i], label[j])
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], TEXTS)
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(rows, words=4).collect()} == dict(enumerate(label))
+
+
 def test_pairs_whose_hashes_have_equal_sums_are_both_found(spark):
     # xxhash64(doc_id) % 2^40 adds up to the same number for both pairs
     pairs = [(1716, 2592), (2003, 4374)]
