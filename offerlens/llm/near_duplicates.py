@@ -28,6 +28,7 @@ DEEPER = 64
 NODE = 1024
 #: A large node isn't branched if its documents have so many percent of their minwise values in
 #: common with its most typical ones: branches would hardly be smaller, and multiply its rows.
+#: Nor is one of up to BRANCHES blocks, whose rows branches would multiply more than blocks do.
 ALIKE = 50
 #: Documents of a node by which its most typical minwise values are told.
 TYPICAL = 256
@@ -103,7 +104,7 @@ def _typical_documents(parents: DataFrame) -> DataFrame:
 
 def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Branch all sets until their nodes are small: (node, doc_id) of the small nodes with two
-    documents or more, and (node, doc_id, pivot) of large nodes whose documents are alike.
+    documents or more, and (node, doc_id, pivot) of large nodes that aren't branched.
 
     A large node has 120 / percent branches on average, more than 100 / percent, so that a pair
     at the least linked similarity shares more than one branch a level and doesn't die out,
@@ -128,10 +129,12 @@ def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int
         parents = frontier.join(large, "node")
         if level == 0:
             deeper = stored(_deeper_values(documents, parents, words), "join_minima")
-        parents = parents.join(deeper, ["doc_id", "tree"])
-        done = _typical_documents(parents)
-        done = stored(done if level == LEVELS - 1 else done.where(F.col("alike") >= ALIKE), "join_alike_nodes")
-        alone = done.join(counts, "node").groupBy("n", "members").agg(F.min(F.struct("node", "pivot")).alias("one"))
+        parents = stored(parents.join(deeper, ["doc_id", "tree"]), "join_parents")
+        done = _typical_documents(parents).join(counts, "node")
+        if level < LEVELS - 1:
+            done = done.where((F.col("alike") >= ALIKE) | (F.col("n") <= BRANCHES * BLOCK))
+        done = stored(done.select("node", "pivot", "n", "members"), "join_alike_nodes")
+        alone = done.groupBy("n", "members").agg(F.min(F.struct("node", "pivot")).alias("one"))
         alike.append(frontier.join(alone.select("one.node", "one.pivot"), "node"))
         thousandths = 120_000 // percent
         more = F.when(F.pmod(F.xxhash64("node"), F.lit(1000)) < thousandths % 1000, 1).otherwise(0)
