@@ -236,12 +236,15 @@ def _large_node_links(rows: DataFrame, pivots: DataFrame, percent: int) -> DataF
         F.ceil(F.count("*") / PASSING).alias("parts"),
         F.greatest(F.ceil(F.count("apart") / BLOCK), F.ceil(F.sum(F.when(F.col("apart"), F.octet_length("tokens"))) / BLOCK_BYTES)).alias("blocks"))
     rows = rows.join(stored(sizes.where("blocks > 0"), "join_sizes"), "node")
-    each = {c: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{c}s") - 1)).alias(c) for c in ("part", "block")}
-    one = {c: F.pmod(F.xxhash64("doc_id", F.lit(c)), F.col(f"{c}s")).alias(c) for c in ("part", "block")}
-    held = rows.where("apart").select("node", one["block"], each["part"], F.lit(0).alias("passing"), "doc_id", "tokens")
-    passing = rows.select("node", each["block"], one["part"], F.lit(1).alias("passing"), "doc_id", "tokens")
+    own = {c: F.pmod(F.xxhash64("doc_id", F.lit(c)), F.col(f"{c}s")) for c in ("part", "block")}
+    every = {c: F.sequence(F.lit(0).cast("long"), F.col(f"{c}s") - 1) for c in ("part", "block")}
+    held = F.when(F.col("apart"), F.transform(every["part"], lambda part: F.struct(
+        own["block"].alias("block"), part.alias("part"), F.lit(0).alias("passing"))))
+    passing = F.transform(every["block"], lambda block: F.struct(
+        block.alias("block"), own["part"].alias("part"), F.lit(1).alias("passing")))
     place = ["node", "block", "part"]
-    rest = (held.union(passing).repartition(task_count(rows.sparkSession), *place).sortWithinPartitions(*place, "passing")
+    rest = (rows.select("node", "doc_id", "tokens", F.inline(F.concat(F.coalesce(held, F.array()), passing)))
+            .repartition(task_count(rows.sparkSession), *place).sortWithinPartitions(*place, "passing")
             .mapInArrow(_pass_blocks(percent), "a long, b long"))
     return compared.where("linked").select("a", "b").union(rest)
 
