@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from offerlens.operators.ordering import DEFAULT_PAGE_SIZE, RESULT_COLUMNS
-from offerlens.operators.presentation import DISPLAY_LABELS
+from offerlens.operators.presentation import DISPLAY_LABELS, visible_cells
 from offerlens.storage import partition_count
 
 COLUMN_COUNT = len(RESULT_COLUMNS)
@@ -47,17 +47,32 @@ def _clicks_with_offsets(actions: DataFrame, positioned: DataFrame) -> DataFrame
             .withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
 
 
-def append_results(actions: DataFrame, summaries: DataFrame) -> DataFrame:
+# Clicks on one search that one task joins with its rows.
+CLICKS_PER_PART = 1000
+
+
+def append_results(actions: DataFrame, summaries: DataFrame,
+                   clicks_per_part: int = CLICKS_PER_PART) -> DataFrame:
     """Each session's result table: the summaries of every search it ran, appended
     in click order, duplicates kept; row_pos runs by batch_pos, then offer_pos.
 
     A row's position is its search's offset (rows appended by earlier clicks)
     plus its index in the search, so the big side is only joined by search_id.
+    The clicks on a popular search are spread over as many parts as they fill, and
+    only that search's rows are copied to each of them.
     """
     positioned = search_positions(summaries)
-    clicks = _clicks_with_offsets(actions, positioned)
-    return (clicks.select("session_id", "search_id", "batch_pos", "_offset")
-            .join(positioned, "search_id", "inner")
+    clicks = _clicks_with_offsets(actions, positioned).select(
+        "session_id", "search_id", "batch_pos", "_offset")
+    parts = (actions.where((F.col("action") == "search") & F.col("search_id").isNotNull())
+             .groupBy("search_id").agg(F.ceil(F.count(F.lit(1)) / clicks_per_part).alias("_parts"))
+             .where(F.col("_parts") > 1))
+    some = F.coalesce("_parts", F.lit(1))
+    spread = clicks.join(parts, "search_id", "left").withColumn(
+        "_part", F.pmod(F.xxhash64("session_id", "batch_pos"), some)).drop("_parts")
+    copied = positioned.join(parts, "search_id", "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0).cast("long"), some - 1))).drop("_parts")
+    return (spread.join(copied, ["search_id", "_part"])
             .select("session_id", (F.col("_offset") + F.col("_index")).cast("int").alias("row_pos"),
                     "batch_pos", "search_id", "offer_id", "offer_pos", "departure", "arrival",
                     "carrier", "stops", "price"))
@@ -177,9 +192,8 @@ def _replayer(size: int):
         start = (page - 1) * size
         for pos, i in enumerate(order[start:start + size], start=start):
             r = rows.loc[i]
-            cells = [cell(r[c]) if v else None for c, v in zip(sources, visible)]
             out.append([int(key[0]), page, pages, pos, int(r["batch_pos"]), r["search_id"],
-                        int(r["offer_pos"]), *cells, shown_labels])
+                        int(r["offer_pos"]), *[cell(r[c]) for c in sources], shown_labels])
         if not out:
             out.append([int(key[0]), page, pages, *[None] * (4 + width), shown_labels])
         return pd.DataFrame(out, columns=names)
@@ -218,6 +232,7 @@ def replay_table_view(actions: DataFrame, summaries: DataFrame,
     table = table.select(*[F.col(c).alias(c) for c in table.columns]).repartition(
         parts, "session_id")
 
-    return (table.groupBy("session_id")
+    view = (table.groupBy("session_id")
             .cogroup(clicks.groupBy("session_id"))
             .applyInPandas(_replayer(size), REPLAY_SCHEMA))
+    return visible_cells(view, "visible_columns")

@@ -342,10 +342,11 @@ FROM summary GROUP BY search_id
 """
 
 
-def display_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summaries as the five labelled text columns of the result table."""
-    return presentation.display_columns(
+def display_columns(spark: SparkSession, tables_dir: str, hidden=()) -> DataFrame:
+    """Summaries as the five labelled text columns of the result table, less the hidden ones."""
+    shown = presentation.display_columns(
         summary.summarize_offers(stored_offers(spark, tables_dir)))
+    return presentation.visible_columns(shown, hidden)
 
 
 DISPLAY_COLUMNS_SQL = with_ctes(OFFER_SEGMENTS) + """

@@ -1,6 +1,9 @@
 """Session tables, click reports and the click replay, on made-up clicks."""
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from offerlens import schema
 from offerlens.operators import sessions, summary
@@ -40,6 +43,23 @@ def test_append_keeps_duplicates_and_empty_batches(spark):
     assert [(r.session_id, r.searches, r.rows, r.pages) for r in counts] == [(1, 4, 13, 2)]
 
 
+def test_clicks_on_a_popular_search_are_spread_over_tasks(spark):
+    clicks = _clicks(spark, [(i, i, 0, "search", None, "s1" if i % 50 else "s2") for i in range(2000)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        spread = sessions.append_results(clicks, _summaries(spark), clicks_per_part=100)
+        rows = spread.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 1960 * 6 + 40 == len({(r.session_id, r.row_pos) for r in rows})
+    shares = Counter(r.task for r in rows if r.search_id == "s1")
+    assert len(shares) >= 5 and max(shares.values()) < 1960 * 6 / 2
+
+
 def test_column_visibility_flips_per_valid_toggle(spark):
     clicks = _clicks(spark, [
         (1, 1, 0, "toggle", 2, None), (1, 1, 0, "toggle", 2, None),
