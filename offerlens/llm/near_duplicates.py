@@ -126,7 +126,7 @@ def _small_nodes(sets: DataFrame, documents: DataFrame, words: int, percent: int
         large = stored(counts.where(F.col("n") > NODE).select("node"), "join_large")
         if large.isEmpty():
             break
-        parents = frontier.join(large, "node")
+        parents = stored(frontier.join(large, "node"), "join_parents")
         if level == 0:
             deeper = stored(_deeper_values(documents, parents, words), "join_minima")
         parents = stored(parents.join(deeper, ["doc_id", "tree"]), "join_parents")
