@@ -213,7 +213,9 @@ FROM delays GROUP BY day
 
 def approx_distinct_sessions_per_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct sessions per route, within about 1% (HyperLogLog++)."""
-    return req.approx_distinct_sessions_per_route(_valid(spark, tables_dir))
+    # the sketch ignores copies, so they needn't be removed first
+    checked = req.check_requests(tables.search_requests(spark, tables_dir))
+    return req.approx_distinct_sessions_per_route(checked.where("valid"))
 
 
 def orphan_searches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,5 +91,5 @@ def test_answers_shuffle_summaries_and_not_whole_offers(spark, tables_dir, no_br
 
 def test_landing_shuffles_each_offer_once(spark, tables_dir, no_broadcast):
     merged = landing.merge_offers(sources.full_stored_offers(spark, tables_dir), sources.offer_responses(spark, tables_dir))
-    # One exchange for the stored offers and one for the new ones; none for both together.
-    assert sum("itineraries" in columns for columns in _shuffled(spark, merged)) == 2
+    # The stored and the new offers share one exchange; matching and copy removal need no other.
+    assert sum("itineraries" in columns for columns in _shuffled(spark, merged)) == 1
