@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.llm.archives import (build_index, find_captures, read_record, read_records, record_bytes,
                                     url_key, url_range, write_archives)
 from offerlens.llm.chats import format_trees, format_turns, read_turns, root_paths, unescape
-from offerlens.llm.metric_search import top_by_inner_product, whole_components
+from offerlens.llm.metric_search import plant, routed, search_embeddings, Sphere, top_by_inner_product, whole_components
 
 #: Pieces of chat templates' control strings, made up for the test.
 TEXT = st.lists(st.sampled_from(["</s>", "[INST]", "[/INST]", "<|end|>", "<", "|", "\\", "<\\|", "<<SYS>>", "s>", "a\n", "é"])).map("".join)
@@ -85,3 +85,40 @@ def test_top_k_equals_brute_force(spark):
         scores = sorted((-sum(a * b for a, b in zip(v, whole[q])), i) for i, v in whole.items() if i != q)
         expected |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(scores[:5])}
     assert got == expected
+
+
+def _brute_force(vectors, k=10):
+    """Plain ranking of whole components for every id that 100 divides."""
+    whole = {i: [int(1024 * x // 1) for x in v] for i, v in vectors}
+    ranked = {q: sorted((-sum(a * b for a, b in zip(v, whole[q])), i) for i, v in whole.items() if i != q)[:k]
+              for q in whole if q % 100 == 0}
+    return {(q, n, i, -s) for q, found in ranked.items() for n, (s, i) in enumerate(found, 1)}
+
+
+def test_registered_search_equals_brute_force_on_odd_rows(spark, scratch):
+    chance = random.Random(3)
+    centres = [[chance.gauss(0, 1) for _ in range(6)] for _ in range(5)]
+    rows = [(i, [x + chance.gauss(0, 0.05) for x in centres[i % 5]]) for i in range(2500)]
+    rows += [(2500 + i, rows[0][1]) for i in range(1500)]
+    rows += [(4000, [3e6, 0.0, -2.5, 1.0, 0.0, 0.0]), (4001, [1e3, 7.0, 0.3, 0.0, 0.0, 0.0]), (4100, [0.0] * 6)]
+    odd = [(4200, None), (4300, [1.0, None]), (4301, [float("nan")]), (4400, [float("-inf")])]
+    table = spark.createDataFrame(rows + odd, "vec_id int, embedding array<double>").withColumn("id", F.lit("x"))
+    table.write.parquet(f"{scratch}/embeddings.parquet")
+    got = search_embeddings(spark, scratch)
+    assert got.columns == ["query_id", "rank", "vec_id", "score"]
+    assert sorted(tuple(r) for r in got.collect()) == sorted(_brute_force(rows))
+
+
+def test_far_cells_are_not_searched(spark):
+    """Two tight groups on opposite sides: a query needs only the cells of its own side."""
+    chance = random.Random(4)
+    rows = [(i, [1000 * (1 if i % 2 else -1) + chance.randrange(9), chance.randrange(9)]) for i in range(6000)]
+    longest = float(max(a * a + b * b for _, (a, b) in rows))
+    trees, cells = plant(spark.createDataFrame(rows, "id long, vector array<long>"), len(rows), Sphere(longest, 2))
+    asked = spark.createDataFrame([(1, [1000, 4], 1_000_000, None)], "id long, vector array<long>, known long, seen long")
+    assert 0 < routed(asked, cells.within_reach).count() < trees.count()
+
+
+def test_no_vectors_give_no_neighbours(spark):
+    table = spark.createDataFrame([], "id long, vector array<long>")
+    assert top_by_inner_product(table, table).isEmpty()
