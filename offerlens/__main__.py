@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from offerlens.plans import files, offers, requests, routes, sessions, streams
+from offerlens.plans import fares, files, offers, requests, routes, sessions, streams
 
-JOB_MODULES = [offers, requests, routes, sessions, files, streams]
+JOB_MODULES = [fares, offers, requests, routes, sessions, files, streams]
 
 
 def jobs() -> dict:

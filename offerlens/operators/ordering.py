@@ -112,7 +112,7 @@ def toggle_sort(summaries: DataFrame, column: str, per=("search_id",),
     return number_rows(marked, order, per).drop("_key", "_desc_step")
 
 
-def _check_page(page: int, size: int) -> None:
+def check_page(page: int, size: int) -> None:
     if page < 1:
         raise ValueError(f"page must be 1 or more, got {page}")
     if size < 1:
@@ -129,7 +129,7 @@ def page_slice(summaries: DataFrame, page: int, size: int = DEFAULT_PAGE_SIZE,
     exchange for the first pages. A page past the end gives nothing; page or size
     below 1 raises ``ValueError``.
     """
-    _check_page(page, size)
+    check_page(page, size)
     order = (text_order(column, ascending) if column else []) + [F.col(tiebreak).asc()]
     w = Window.partitionBy(*per).orderBy(*order)
     rn = F.row_number().over(w)
@@ -154,7 +154,7 @@ def page_count(summaries: DataFrame, size: int = DEFAULT_PAGE_SIZE,
 
     A plain grouped count, combined map-side; searches without rows are absent.
     """
-    _check_page(1, size)
+    check_page(1, size)
     rows = F.count(F.lit(1))
     return (
         summaries.groupBy(*per).agg(rows.alias("rows"))

@@ -199,3 +199,32 @@ def approx_distinct_sessions_per_route(valid: DataFrame, rsd: float = 0.01) -> D
     return (valid.groupBy("origin", "destination")
             .agg(F.approx_count_distinct("session_id", rsd).cast("double")
                  .alias("sessions_estimate")))
+
+
+def related_routes(valid: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` routes that share most of their sessions with each route.
+
+    share is the sessions that searched both routes, divided by those that searched either.
+    Sessions with the same set of routes are counted first, so that pairs are made once for
+    each different set; a session's set holds each route once, however often it was searched.
+    """
+    sets = (valid.groupBy("session_id")
+            .agg(F.array_sort(F.collect_set(F.concat("origin", "destination"))).alias("routes"))
+            .groupBy("routes").agg(F.count("*").alias("n")))
+    one = sets.select("routes", "n", F.explode("routes").alias("route"))
+    sizes = one.groupBy("route").agg(F.sum("n").alias("size"))
+    later = F.filter("routes", lambda other: other > F.col("route"))
+    pairs = (one.select("route", "n", F.explode(later).alias("related"))
+             .groupBy("route", "related").agg(F.sum("n").alias("sessions")))
+    both = pairs.unionByName(pairs.select(F.col("related").alias("route"), F.col("route").alias("related"), "sessions"))
+    either = F.col("size") + F.col("related_size") - F.col("sessions")
+    shares = (both.join(sizes, "route")
+              .join(sizes.select(F.col("route").alias("related"), F.col("size").alias("related_size")), "related")
+              .withColumn("share", F.col("sessions") / either))
+    order = Window.partitionBy("route").orderBy(F.desc("share"), F.desc("sessions"), "related")
+
+    def ends(route: str, prefix: str) -> list:
+        return [F.substring(route, 1, 3).alias(f"{prefix}origin"), F.substring(route, 4, 3).alias(f"{prefix}destination")]
+
+    return (shares.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(*ends("route", ""), "rank", *ends("related", "related_"), "sessions", "share"))

@@ -303,3 +303,30 @@ SELECT request_id, search_id, previous_search_id, min_eur, previous_min_eur,
        min_eur - previous_min_eur AS change
 FROM seq WHERE previous_search_id IS NOT NULL
 """
+
+
+def related_routes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each route, the routes that the same sessions search."""
+    # sessions are counted once for each route, so copies of requests needn't be removed first
+    return req.related_routes(req.check_requests(tables.search_requests(spark, tables_dir)).where("valid"), k)
+
+
+RELATED_ROUTES_SQL = with_ctes(VALID_REQUESTS) + """,
+searched AS (SELECT DISTINCT session_id, origin, destination FROM valid_requests),
+sizes AS (SELECT origin, destination, count(*) AS size FROM searched GROUP BY ALL),
+pairs AS (
+  SELECT a.origin, a.destination, b.origin AS related_origin, b.destination AS related_destination, count(*) AS sessions
+  FROM searched a JOIN searched b ON a.session_id = b.session_id AND (a.origin, a.destination) <> (b.origin, b.destination)
+  GROUP BY ALL
+),
+shares AS (
+  SELECT p.*, p.sessions / (s.size + r.size - p.sessions) AS share
+  FROM pairs p JOIN sizes s USING (origin, destination)
+  JOIN sizes r ON r.origin = p.related_origin AND r.destination = p.related_destination
+)
+SELECT origin, destination,
+       CAST(row_number() OVER (PARTITION BY origin, destination ORDER BY share DESC, sessions DESC,
+                               related_origin, related_destination) AS INTEGER) AS rank,
+       related_origin, related_destination, sessions, share
+FROM shares QUALIFY rank <= 10
+"""
