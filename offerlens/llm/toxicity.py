@@ -55,6 +55,11 @@ def read_sentences(data: np.ndarray, bounds: np.ndarray) -> Sentences:
                      document[at], spans)
 
 
+def noisy_or(found: Sentences, single: np.ndarray, texts: int) -> np.ndarray:
+    """Toxicity of each text from the scores of its sentences; without words it is 0."""
+    return -np.expm1(np.bincount(found.document, np.log1p(-single), minlength=texts))
+
+
 class SentenceModel:
     """A logistic score for each sentence; a document is toxic if any of its sentences is.
 
@@ -81,12 +86,6 @@ class SentenceModel:
         total = np.bincount(sentence, self.weights[at], minlength=len(found.document)) + self.bias
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
-    def scores(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Toxicity of each text; without words it is 0."""
-        found = read_sentences(data, bounds)
-        clean = np.log1p(-self.sentence_scores(found))
-        return -np.expm1(np.bincount(found.document, clean, minlength=len(bounds) - 1))
-
     def fit(self, texts: Sequence[str], labels: Sequence[int]) -> None:
         """Adam over all sentences at once."""
         data, bounds = text_buffer(pa.array(texts, pa.string()))
@@ -148,37 +147,40 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     return model
 
 
-def toxicity_score(text: str, model: SentenceModel) -> Column:
-    """The model's score of a text column, 0 to 1. All of a text counts; null is empty."""
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        data, bounds = text_buffer(column)
-        parts = [model.scores(data[bounds[a] : bounds[b]], bounds[a : b + 1] - bounds[a])
-                 for a, b in slices(bounds)]
-        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
-
-    return score(F.col(text))
+def judged(text: str, model: SentenceModel, threshold: float = THRESHOLD) -> Column:
+    """(score, sentences) of a text column: its toxicity from 0 to 1, and what makes it toxic.
 
+    All of a text counts; null is empty, which has a score of 0. ``sentences`` are those that reach
+    the threshold, in order and with their scores. A text that reaches it only through several
+    milder sentences has the worst of them; a text below it has none.
+    """
+    sentences = pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())]))
 
-def toxic_sentences(text: str, model: SentenceModel, threshold: float = THRESHOLD) -> Column:
-    """The sentences of a text column that the model finds toxic, with their scores, in order."""
-    @F.arrow_udf("array<struct<sentence:string,score:double>>")
-    def locate(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("score double, sentences array<struct<sentence:string,score:double>>")
+    def judge(column: pa.Array) -> pa.Array:
         data, bounds = text_buffer(column)
-        found = read_sentences(data, bounds)
-        scores, out = model.sentence_scores(found), [[] for _ in range(len(column))]
-        for k in np.flatnonzero(scores >= threshold):
-            a, b = found.spans[k]
-            out[found.document[k]].append({"sentence": data[a:b].tobytes().decode(), "score": float(scores[k])})
-        return pa.array(out, pa.list_(pa.struct([("sentence", pa.string()), ("score", pa.float64())])))
+        scores, located = np.zeros(len(column)), [[] for _ in range(len(column))]
+        for a, b in slices(bounds):
+            part = data[bounds[a] : bounds[b]]
+            found = read_sentences(part, bounds[a : b + 1] - bounds[a])
+            single = model.sentence_scores(found)
+            scores[a:b] = whole = noisy_or(found, single, b - a)
+            worst = np.zeros(b - a)
+            np.maximum.at(worst, found.document, single)
+            least = np.minimum(worst, threshold)[found.document]
+            for k in np.flatnonzero((single >= least) & (whole[found.document] >= threshold)):
+                first, end = found.spans[k]
+                located[a + found.document[k]].append({"sentence": part[first:end].tobytes().decode(), "score": float(single[k])})
+        return pa.StructArray.from_arrays([pa.array(scores), pa.array(located, sentences)], ["score", "sentences"])
 
-    return locate(F.col(text))
+    return judge(F.col(text))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
+    """Toxicity of every document and its offending sentences, learned from the labelled
+    documents outside the held-out fold."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = train_toxicity(documents, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = documents.select("doc_id", held_out().alias("held_out"),
-                              toxicity_score("text", model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+    return (documents.select("doc_id", held_out().alias("held_out"), judged("text", model).alias("judged"))
+            .select("doc_id", "held_out", "judged.score", (F.col("judged.score") >= THRESHOLD).cast("int").alias("predicted"),
+                    "judged.sentences"))
