@@ -60,26 +60,29 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", cells: int
     shard is full, it continues to the next one. Shards differ by one row at most, and a
     change of the number of shards moves few rows beyond those that the new shares require.
 
-    Only row counts per ring cell reach the driver. Null keys share one place on the ring;
-    rows with equal keys are ordered by all their columns, and equal rows are
+    Only row counts per ring cell reach the driver. A row with a null key is placed by its other
+    columns; rows with equal keys are ordered by all their columns, and equal rows are
     interchangeable. An empty table stays empty. Existing columns named `shard` or `slot`
     are replaced.
     """
     rows = rows.drop("shard", "slot")
-    place_on_ring = F.xxhash64(F.col(key))
+    content = _row_hash(rows)
+    place_on_ring = F.when(F.col(key).isNull(), content).otherwise(F.xxhash64(key))
     cell = F.pmod(place_on_ring, F.lit(cells)).cast("int")
     counts = {r["cell"]: r["count"] for r in rows.groupBy(cell.alias("cell")).count().collect()}
     parts = rows.sparkSession.createDataFrame(
         place(counts, shards, cells, virtual_nodes),
-        "_part_cell int, _from long, _to long, shard int, _slot long")
-    order = Window.partitionBy("_cell").orderBy("_ring", key, "_row")
-    ranked = (rows.withColumns({"_cell": cell, "_ring": place_on_ring, "_row": _row_hash(rows)})
-              .withColumn("_rank", F.row_number().over(order) - 1))
-    inside = ((F.col("_cell") == F.col("_part_cell")) & (F.col("_rank") >= F.col("_from"))
-              & (F.col("_rank") < F.col("_to")))
+        "part_cell int, first long, end long, shard int, first_slot long")
+    # the row's own columns stay in a struct, so that they may have any names
+    whole = F.struct(*(F.col(f"`{c}`") for c in rows.columns))
+    order = Window.partitionBy("cell").orderBy("ring", "key", "content")
+    ranked = (rows.select(whole.alias("row"), cell.alias("cell"), place_on_ring.alias("ring"),
+                          F.col(key).alias("key"), content.alias("content"))
+              .withColumn("rank", F.row_number().over(order) - 1))
+    inside = ((F.col("cell") == F.col("part_cell")) & (F.col("rank") >= F.col("first"))
+              & (F.col("rank") < F.col("end")))
     return ranked.join(F.broadcast(parts), inside).select(
-        *(F.col(f"`{c}`") for c in rows.columns), "shard",
-        (F.col("_slot") + F.col("_rank") - F.col("_from")).alias("slot"))
+        "row.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("first")).alias("slot"))
 
 
 def _row_hash(rows: DataFrame) -> Column:

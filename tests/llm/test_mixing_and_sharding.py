@@ -1,9 +1,10 @@
 """Balance, repeatability and limits of shards and mixtures."""
 
+import zlib
 from collections import Counter
 
 from offerlens.llm.mixing import draw_counts, mix_sources, mixed_texts, target_sizes
-from offerlens.llm.sharding import assign_shards
+from offerlens.llm.sharding import assign_shards, shard_documents
 
 ROWS = "doc_id long, shard string"
 
@@ -35,6 +36,34 @@ def test_repeated_and_null_keys_get_places_of_their_own(spark):
     assert assign_shards(rows.limit(0), 4).isEmpty()
 
 
+def test_columns_may_have_any_names(spark):
+    names = ["doc_id", "cell", "ring", "rank", "first", "_from", "_cell", "row", "a.b"]
+    rows = spark.createDataFrame([tuple(range(i, i + 9)) for i in range(40)], names)
+    placed = assign_shards(rows, 4)
+    assert placed.columns == [*names, "shard", "slot"]
+    assert sorted(tuple(r)[:9] for r in placed.collect()) == [tuple(range(i, i + 9)) for i in range(40)]
+
+
+def test_rows_without_a_key_are_spread_over_the_ring(spark):
+    rows = spark.createDataFrame([(None, str(i)) for i in range(3000)], "doc_id long, text string")
+    sizes = Counter(r["shard"] for r in assign_shards(rows, 4, cells=8).collect())
+    assert set(sizes.values()) == {750}
+
+
+def test_registered_shards(spark, scratch):
+    texts = {1: "é", 2: None, 3: "", 4: "same", 5: "same", **{i: "x" * i for i in range(6, 60)}}
+    spark.createDataFrame([(*t, "clash") for t in texts.items()], "doc_id long, text string, slot string").write.parquet(f"{scratch}/documents.parquet")
+    result = shard_documents(spark, scratch)
+    assert result.columns == ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    rows = {r["doc_id"]: r for r in result.collect()}
+    encoded = {i: (t or "").encode() for i, t in texts.items()}
+    assert {i: (r["size"], r["text_crc32"], r["law"], r["grown_shard"]) for i, r in rows.items()} == {
+        i: (len(b) + 8, zlib.crc32(b), "rows", None) for i, b in encoded.items()}
+    sizes = Counter(r["shard"] for r in rows.values())
+    assert set(sizes) == set(range(24)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert {(r["shard"], r["slot"]) for r in rows.values()} == {(s, k) for s, n in sizes.items() for k in range(n)}
+
+
 def test_targets_stop_at_the_limit_and_keep_the_sum():
     assert target_sizes([100, 100, 100], [5, 2, 1]) == [187.5, 75, 37.5]
     assert target_sizes([10, 100, 100], [5, 2, 1]) == [30, 120, 60]
