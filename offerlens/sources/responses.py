@@ -8,14 +8,15 @@ ending in ``.json`` are files of the job; the request sits in the
 A body must be one valid JSON value. A top-level array gives a row for each of its
 elements, a single object one row. A field of another type reads as null, and a
 number where text is expected reads as it is written (``99.50`` stays ``99.50``).
-A small Arrow-batched function checks each body and brings its elements into the
-shape of the offer schema; ``from_json`` then makes the nested columns.
+A small Python function checks each body and brings its elements into the shape of
+the offer schema; ``from_json`` then makes the nested columns. Files are large rows, so
+they reach Python in Spark's small row batches and not in Arrow's, which hold thousands.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from offerlens import schema
@@ -101,15 +102,11 @@ def _shaped(value, layout: T.DataType):
     return None
 
 
-def _shaper(offer_type: T.ArrayType) -> Callable[[pd.Series], pd.Series]:
-    """A pandas UDF body: each body's elements as JSON of the offer type."""
-    def shape(bodies: pd.Series) -> pd.Series:
-        out = []
-        for body in bodies:
-            found = None if body is None else _elements(body, parse_int=_Written, parse_float=_Written)
-            out.append(None if found is None else
-                       json.dumps([_shaped(v, offer_type.elementType) for v in found]))
-        return pd.Series(out, dtype=object)
+def _shaper(offer_type: T.ArrayType) -> Callable[[str | None], str | None]:
+    """A UDF body: a file's elements as JSON of the offer type, null if it isn't valid."""
+    def shape(body: str | None) -> str | None:
+        found = None if body is None else _elements(body, parse_int=_Written, parse_float=_Written)
+        return None if found is None else json.dumps([_shaped(v, offer_type.elementType) for v in found])
 
     return shape
 
@@ -118,7 +115,7 @@ def classify(files: DataFrame, offer_type: T.ArrayType = OFFERS_JSON) -> DataFra
     """Add ``status`` and the parsed ``offers`` array to each response file row."""
     is_json = F.col("path").endswith(".json")
     filled = F.coalesce(F.length("body"), F.lit(0)) > 0
-    shaped = F.pandas_udf(_shaper(offer_type), "string")("_text")
+    shaped = F.udf(_shaper(offer_type), "string", useArrow=False)("_text")
     status = (F.when(~is_json, IGNORED).when(~filled, EMPTY)
               .when(F.col("_shaped").isNull(), REJECTED).otherwise(READABLE))
     return (files.withColumn("_text", F.when(is_json & filled, F.col("body")))
@@ -189,12 +186,11 @@ def response_file_health(files: DataFrame) -> DataFrame:
                  F.sum(F.when(readable, F.col("_n")).otherwise(0)).cast("bigint").alias("offers")))
 
 
-KIND_PAIRS = T.ArrayType(T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
-                                                   T.StructField("kind", T.StringType())])))
+KIND_COUNTS = "array<struct<path: string, kind: string, offers: bigint>>"
 
 
 def _kind_walker():
-    """A pandas UDF body listing the distinct (path, kind) pairs of each offer of a file.
+    """A UDF body counting the offers of a file that hold each (path, kind) pair.
 
     Defined inside a factory so that workers receive it by value.
     """
@@ -221,31 +217,25 @@ def _kind_walker():
                 found.add((p, kind(child)))
                 walk(child, p, found)
 
-    def pairs(bodies: pd.Series) -> pd.Series:
-        out = []
-        for body in bodies:
-            offers = []
-            for offer in _elements(body) or ():
-                found = set()
-                walk(offer, "", found)
-                offers.append([{"path": p, "kind": k} for p, k in sorted(found)])
-            out.append(offers)
-        return pd.Series(out)
+    def counts(body: str) -> list[tuple[str, str, int]]:
+        offers = Counter()
+        for offer in _elements(body) or ():
+            found = set()
+            walk(offer, "", found)
+            offers.update(found)
+        return [(path, kind, n) for (path, kind), n in offers.items()]
 
-    return pairs
+    return counts
 
 
 def infer_responses(files: DataFrame) -> DataFrame:
     """Every field path of the offers with each JSON kind found there, and in how
     many offers. Offers are those :func:`parse_responses` reads, with all fields.
 
-    A small Arrow-batched Python function walks each offer's JSON and lists its
-    (path, kind) pairs once; Spark explodes and counts them with a map-side
-    combined aggregate.
+    A small Python function walks each file's JSON and gives one count for each pair in
+    it, however many offers the file has; Spark adds the counts up.
     """
     bodies = classify(files).where(F.col("status") == READABLE).select("body")
-    walker = F.pandas_udf(_kind_walker(), KIND_PAIRS)
-    return (bodies.select(F.explode(walker("body")).alias("pairs"))
-            .select(F.explode("pairs").alias("pk"))
-            .groupBy(F.col("pk.path").alias("path"), F.col("pk.kind").alias("kind"))
-            .agg(F.count(F.lit(1)).alias("offers")))
+    walker = F.udf(_kind_walker(), KIND_COUNTS, useArrow=False)
+    return (bodies.select(F.inline(walker("body")))
+            .groupBy("path", "kind").agg(F.sum("offers").alias("offers")))

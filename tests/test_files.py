@@ -240,3 +240,9 @@ def test_search_that_became_empty_loses_its_records(spark, scratch):
     assert results.read_results(spark, f"{scratch}/records").count() == 1
     landing.summarize_responses(_response(spark, "[]"), scratch)
     assert results.read_results(spark, f"{scratch}/records").isEmpty()
+
+
+def test_files_reach_python_in_small_batches(spark, capsys):
+    responses.infer_responses(response_files(spark, FILES)).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
