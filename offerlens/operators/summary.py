@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from offerlens.functions import (
     all_segments, first_carrier, price_label, segment_count,
 )
+from offerlens.storage import partition_count
 
 SUMMARY = ["search_id", "offer_id", "offer_pos", "departure", "arrival",
            "carrier", "stops", "price"]
@@ -26,11 +27,12 @@ def summarize_offers_by_search(offers: DataFrame, keep=(), tasks: int | None = N
     """Like :func:`summarize_offers`, with the rows clustered by search_id.
 
     For per-search ordering and paging: the one exchange on search_id serves
-    both the copy removal and the per-search windows that follow. ``tasks`` fixes the
-    number of partitions, for writers that spend their time on files.
+    both the copy removal and the per-search windows that follow. ``tasks`` is the number
+    of partitions, by default the session's. It is always given, as adaptive execution would
+    else merge partitions by their compressed size, and each is sorted in one task's memory.
     """
-    by = ["search_id"] if tasks is None else [tasks, "search_id"]
-    return summarize_rows(offers, keep, **extra).repartition(*by).distinct()
+    tasks = tasks or partition_count(offers.sparkSession)
+    return summarize_rows(offers, keep, **extra).repartition(tasks, "search_id").distinct()
 
 
 def summary_columns(offers: DataFrame, *columns: str, keep=(), **extra: Column) -> DataFrame:

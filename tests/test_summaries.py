@@ -97,3 +97,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and len(one) > 0
+
+
+def test_searches_stay_spread_over_tasks(spark):
+    offers = stored_offers(spark, [(f"s{i}", EDGE_RESPONSE) for i in range(40)])
+    rows = summary.summarize_offers_by_search(offers).select("search_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 1
