@@ -199,7 +199,8 @@ def _searched(trees: DataFrame, asked: DataFrame, count: int, sphere: Sphere, k:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 4)],
                                                  ["query_id", "id", "score", "at"])
 
-    return (trees.join(blocks.drop("block"), "at")
+    # both sides grow with the tables, though their estimated sizes are small: neither may be broadcast
+    return (trees.join(blocks.drop("block").hint("merge"), "at")
             .mapInArrow(search, "query_id long, id long, score long, at long"))
 
 
@@ -234,7 +235,7 @@ def top_by_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 10)
     first = stored(_searched(trees, routed(fresh, cells.nearest), asked, sphere, k), "nearest")
     known = first.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") >= k, F.min("score")).alias("known"), F.max("at").alias("seen"))
-    informed = queries.join(known, "id", "left").select("id", "vector", "known", "seen")
+    informed = queries.join(known.hint("merge"), "id", "left").select("id", "vector", "known", "seen")
     others = _searched(trees, routed(informed, cells.within_reach), asked, sphere, k)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return first.unionByName(others).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from offerlens.llm.archives import (build_index, find_captures, read_record, read_records, record_bytes,
                                     url_key, url_range, write_archives)
 from offerlens.llm.chats import format_trees, format_turns, read_turns, root_paths, unescape
-from offerlens.llm.metric_search import plant, routed, search_embeddings, Sphere, top_by_inner_product, whole_components
+from offerlens.llm.metric_search import (_searched, plant, routed, search_embeddings, Sphere, top_by_inner_product,
+                                         whole_components)
 
 #: Pieces of chat templates' control strings, made up for the test.
 TEXT = st.lists(st.sampled_from(["</s>", "[INST]", "[/INST]", "<|end|>", "<", "|", "\\", "<\\|", "<<SYS>>", "s>", "a\n", "é"])).map("".join)
@@ -122,3 +123,14 @@ def test_far_cells_are_not_searched(spark):
 def test_no_vectors_give_no_neighbours(spark):
     table = spark.createDataFrame([], "id long, vector array<long>")
     assert top_by_inner_product(table, table).isEmpty()
+
+
+def test_vector_search_broadcasts_neither_trees_nor_queries(spark, scratch, capsys):
+    trees = spark.createDataFrame([(0, b"", b"")], "at long, ids binary, vectors binary")
+    asked = spark.createDataFrame([(1, [1], None, None, 0)], "id long, vector array<long>, known long, seen long, at long")
+    for name, table in (("trees", trees), ("asked", asked)):
+        table.write.parquet(f"{scratch}/{name}")
+    trees, asked = (spark.read.parquet(f"{scratch}/{name}") for name in ("trees", "asked"))
+    _searched(trees, asked, 1, Sphere(1.0, 1), 10).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
