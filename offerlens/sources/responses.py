@@ -14,9 +14,11 @@ they reach Python in Spark's small row batches and not in Arrow's, which hold th
 """
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from offerlens import schema
@@ -24,6 +26,9 @@ from offerlens.functions import path_value
 from offerlens.functions.times import wall_clock
 from offerlens.storage import materialize
 
+# Workers receive the functions below by value, so they need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OFFERS_JSON = T.ArrayType(schema.OFFER)
 
 # Status of a response file.
