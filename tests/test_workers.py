@@ -3,9 +3,10 @@
 import subprocess
 import sys
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
-from offerlens.sources import responses
+from offerlens.sources import responses, results
 
 LOAD = "import sys, pickle; f = pickle.load(sys.stdin.buffer); print(f(*{args!r}))"
 
@@ -20,3 +21,11 @@ def on_a_worker(function, *args) -> str:
 def test_response_files_are_read():
     assert '"id": "7"' in on_a_worker(responses._shaper(responses.OFFERS_JSON), '[{"id": "7"}]')
     assert on_a_worker(responses._kind_walker(), '[{"id": "7"}]') == "[('id', 'string', 1)]"
+
+
+def test_offers_are_written(scratch):
+    row = {"search_id": "s1", "origin": "KQX", "destination": "JLL", "departure_date": "2026-01-18", "adults": "1", "body": "[]"}
+    writer = results._file_writer(scratch)
+    on_a_worker(lambda: list(writer(iter([pa.RecordBatch.from_pylist([row])]))))
+    with open(f"{scratch}/origin=KQX/destination=JLL/departure_date=2026-01-18/adults=1/s1.json") as file:
+        assert file.read() == "[]"
