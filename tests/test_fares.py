@@ -60,6 +60,15 @@ def test_connections_keep_the_layover_limits_to_the_second(spark):
         "BBB", Decimal("80.00"), "first", "last", Decimal("99.00"))
 
 
+def test_an_arrival_meets_each_destination_once_and_not_each_departure(spark):
+    departures = [("BBB", "CCC", hour * fares.HOUR, (Decimal(hour), "s", hour)) for hour in range(100, 120)]
+    layout = "via string, destination string, leaves long, second struct<amount: decimal(18,2), search_id: string, offer_pos: int>"
+    always, single = fares._onward(spark.createDataFrame(departures, layout), 2 * fares.HOUR, 24 * fares.HOUR)
+    assert [r.second.offer_pos for r in always.where("hour = 90").collect()] == [100]
+    assert {r.second.offer_pos for r in single.where("hour = 98").collect()} == {100}
+    assert single.where("hour = 90").isEmpty()      # departure 114 is dearer than 100, which fits too
+
+
 def test_alerts_are_new_lowest_fares_after_the_first(spark):
     prices = ["40.00", "90.00", "95.00", "80.00", "80.00", "70.00", "10.00"]
     stored = offers(spark, *[offer(f"s{day}", "AAA-BBB", price, day) for day, price in zip([1, 3, 4, 5, 6, 10, 11], prices)])
