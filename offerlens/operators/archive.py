@@ -2,29 +2,32 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from offerlens.operators.landing import offer_table
-from offerlens.operators.search import SEARCH_VALUES
 
 CURRENT, ARCHIVE = "current", "archive"
 
 
+# Tasks that share the trips of one departure date.
+DATE_PARTS = 8
+
+
 def with_place(rows: DataFrame, today: dt.date) -> DataFrame:
-    """Offer rows with ``place``: current while they can still answer a request.
+    """Distinct offer rows with ``place``: current while they can still answer a request.
 
     They can if their trip departs today or later and no newer search has the same route,
     date and travellers; the newest has the largest fetched_at, then the larger search_id.
-    Past trips have no current rows, so only later ones are compared.
+    The rows move once: copies and searches of one trip meet in a task, which holds few
+    departure dates and so can write them as they are.
     """
+    part = F.pmod(F.xxhash64("origin", "destination", "adults"), F.lit(DATE_PARTS))
+    trip = Window.partitionBy("departure_date", "_part", "origin", "destination", "adults")
+    search = F.struct("fetched_at", "search_id")
     ahead = F.coalesce(F.col("departure_date") >= F.lit(today), F.lit(False))
-    newest = (rows.where(ahead).groupBy(*SEARCH_VALUES)
-              .agg(F.max(F.struct("fetched_at", "search_id")).alias("_newest"))
-              .select(*[F.col(c).alias(f"_{c}") for c in SEARCH_VALUES], "_newest"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SEARCH_VALUES]
-    is_newest = F.struct("fetched_at", "search_id").eqNullSafe(F.col("_newest"))
-    return (rows.join(newest, same, "left")
-            .withColumn("place", F.when(is_newest, CURRENT).otherwise(ARCHIVE))
+    return (rows.withColumn("_part", part).repartition("departure_date", "_part").distinct()
+            .withColumn("_newest", F.max(search).over(trip))
+            .withColumn("place", F.when(ahead & search.eqNullSafe(F.col("_newest")), CURRENT).otherwise(ARCHIVE))
             .select(*rows.columns, "place"))
 
 
@@ -50,9 +53,9 @@ def archive_offers(stored: DataFrame, out_dir: str, today: dt.date) -> DataFrame
             kept = with_place(table.partitions(spark, dates), today).where(F.col("place") == CURRENT)
             table.replace(kept.drop("place"), dates)
     else:
-        placed = with_place(stored.distinct(), today)
-        archive.create(placed.where(F.col("place") == ARCHIVE))
-        table.create(placed.where(F.col("place") == CURRENT))
+        archive.create(with_place(stored, today).where(F.col("place") == ARCHIVE), dealt=True)
+        ahead = stored.where(F.col("departure_date") >= F.lit(today))
+        table.create(with_place(ahead, today).where(F.col("place") == CURRENT), dealt=True)
     return (table.read(spark).withColumn("place", F.lit(CURRENT))
             .unionByName(archive.read(spark).withColumn("place", F.lit(ARCHIVE)))
             .where("offer_pos is not null"))

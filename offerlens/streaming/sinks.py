@@ -87,9 +87,13 @@ class MergedTable:
         """Whether :meth:`create` has finished."""
         return not self._journal.read(spark).where(F.col(BATCH) == self._CREATED).isEmpty()
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the whole table, replacing what a stopped attempt left."""
-        (rows.select(self.layout.fieldNames()).hint("rebalance", self.partition)
+    def create(self, rows: DataFrame, dealt: bool = False) -> None:
+        """Write the whole table, replacing what a stopped attempt left.
+
+        ``dealt`` says that each task already holds few partitions, so rows needn't move.
+        """
+        rows = rows.select(self.layout.fieldNames())
+        ((rows if dealt else rows.hint("rebalance", self.partition))
          .write.mode("overwrite").partitionBy(self.partition).parquet(self._rows))
         self._note(rows.sparkSession, "done", self._CREATED)
 

@@ -111,3 +111,9 @@ def test_archived_rows_keep_all_values(spark, scratch):
     kept = archive.offer_table(scratch, stored.schema).read(spark).unionByName(
         archive.offer_table(f"{scratch}/archive", stored.schema).read(spark))
     assert spark_rows(kept) == spark_rows(stored.distinct())
+
+
+def test_offers_move_once_to_find_their_place(spark):
+    stored = tables.full_stored_offers(spark, data_dir("odd"))
+    plan = archive.with_place(stored, dt.date(2026, 5, 1))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
