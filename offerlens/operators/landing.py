@@ -1,6 +1,6 @@
 """Landing response files: summarising them, and merging them into stored offers."""
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from offerlens.operators.summary import summarize_offers
 from offerlens.sources import responses, results
@@ -61,19 +61,33 @@ def _answered() -> Column:
                       F.concat(F.lit("search "), F.col("search_id")))
 
 
+# Tasks that share the searches of one departure date.
+DATE_PARTS = 8
+
+
 def newest_searches(rows: DataFrame) -> DataFrame:
     """Offer rows of the newest search of each request, each row once.
 
     The newest has the largest fetched_at, then the larger search_id. Searches without a
     request are all kept; of a search that was stored again with other content, the later
-    version. The rows move once: they are matched and lose their copies by what they answer.
+    version. Which searches are outdated follows from their keys alone, and each of them
+    joins the rows as a mark without an offer. So whole offers move once, to a task that
+    holds few departure dates and can write them as they are.
     """
+    columns = rows.columns
     rows = rows.withColumn("_answered", _answered())
-    newest = rows.groupBy("_answered").agg(F.max(F.struct("fetched_at", "search_id")).alias("_newest"))
-    return (rows.join(newest, "_answered")
-            .where((F.col("search_id") == F.col("_newest.search_id"))
-                   & F.col("fetched_at").eqNullSafe(F.col("_newest.fetched_at")))
-            .dropDuplicates(["_answered", "search_id", "offer_pos"]).drop("_answered", "_newest"))
+    key = ["departure_date", "_answered", "search_id", "fetched_at"]
+    version = F.struct("fetched_at", "search_id")
+    outdated = (rows.select(*key).distinct()
+                .withColumn("_newest", F.max(version).over(Window.partitionBy("_answered")))
+                .where(~version.eqNullSafe(F.col("_newest"))).select(*key, F.lit(True).alias("_outdated")))
+    part = F.pmod(F.xxhash64("_answered"), F.lit(DATE_PARTS))
+    search = Window.partitionBy("departure_date", "_part", *key[1:]).orderBy(F.desc("_outdated"), "offer_pos")
+    copy = (F.row_number().over(search) > 1) & F.lag("offer_pos").over(search).eqNullSafe(F.col("offer_pos"))
+    return (rows.withColumn("_outdated", F.lit(False)).unionByName(outdated, allowMissingColumns=True)
+            .withColumn("_part", part).repartition("departure_date", "_part")
+            .withColumn("_drop", F.first("_outdated").over(search) | copy)
+            .where(~F.col("_drop")).select(*columns))
 
 
 def merge_offers(stored: DataFrame, files: DataFrame) -> DataFrame:
@@ -108,6 +122,15 @@ def land_rows(table: MergedTable, rows: DataFrame) -> None:
         table.replace(newest_searches(table.partitions(spark, dates).unionByName(rows)), dates)
 
 
+def land_in(table: MergedTable, stored: DataFrame, rows: DataFrame) -> None:
+    """Merge rows of :func:`landed_rows` into the table. The first ones make it, together
+    with the ``stored`` offers, so that these are written once."""
+    if table.exists(rows.sparkSession):
+        land_rows(table, rows)
+    else:
+        table.create(newest_searches(stored.unionByName(rows)), dealt=True)
+
+
 def ingest_responses(stored: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
     """Land response files in the offer table of ``out_dir`` and return its offers.
 
@@ -119,9 +142,5 @@ def ingest_responses(stored: DataFrame, files: DataFrame, out_dir: str) -> DataF
     table = offer_table(out_dir, layout)
     read = read_for(files, layout)
     responses.rejects_of(read).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    rows = landed_rows(read, layout)
-    if table.exists(spark):
-        land_rows(table, rows)
-    else:
-        table.create(newest_searches(stored.unionByName(rows)))
+    land_in(table, stored, landed_rows(read, layout))
     return table.read(spark).where("offer_pos is not null")

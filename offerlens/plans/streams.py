@@ -103,9 +103,9 @@ def stream_ingest_responses(spark: SparkSession, tables_dir: str, out_dir: str |
         spark, tables_dir, "offer_responses", schema.RESPONSE_FILE)
     quarantine = BatchLog(f"{out}/quarantine", jobs.QUARANTINE)
     table = landing.offer_table(f"{out}/offers", stored.schema)
-    if not table.exists(spark):
-        table.create(landing.newest_searches(stored))
-    run_until_caught_up(stream, jobs.response_lander(quarantine, table), f"{out}/checkpoint")
+    run_until_caught_up(stream, jobs.response_lander(quarantine, table, stored), f"{out}/checkpoint")
+    if not table.exists(spark):  # no file has arrived yet
+        table.create(landing.newest_searches(stored), dealt=True)
     return table.read(spark).where("offer_pos is not null").select(
         "search_id", "offer_pos", "request_id", "fetched_at", F.col("id").alias("offer_id"))
 

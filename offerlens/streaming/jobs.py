@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from offerlens.operators.fares import price_alerts, search_fares
-from offerlens.operators.landing import land_rows, landed_rows, read_for
+from offerlens.operators.landing import land_in, landed_rows, read_for
 from offerlens.operators.requests import check_requests
 from offerlens.operators.summary import summarize_rows
 from offerlens.sources import responses
@@ -226,15 +226,16 @@ QUARANTINE = T.StructType([
     T.StructField("body_chars", T.LongType()),
 ])
 
-def response_lander(quarantine: BatchLog, table: MergedTable):
+def response_lander(quarantine: BatchLog, table: MergedTable, stored: DataFrame):
     """foreachBatch function landing each batch of response files in the offer table.
 
-    Unreadable files go to ``quarantine`` with their path. Each file is parsed once.
+    The first batch makes the table, together with the ``stored`` offers. Unreadable files
+    go to ``quarantine`` with their path. Each file is parsed once.
     """
     def land(files: DataFrame, batch_id: int) -> None:
         read = read_for(files, table.layout)
         quarantine.write(responses.rejects_of(read), batch_id)
-        land_rows(table, landed_rows(read, table.layout))
+        land_in(table, stored, landed_rows(read, table.layout))
 
     return land
 

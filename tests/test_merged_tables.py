@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens.operators import landing
+from offerlens.plans import streams
 from offerlens.sources import responses
 from offerlens.streaming.jobs import latest_search_table, latest_search_upserter
 from offerlens.streaming.sinks import MergedTable
@@ -57,6 +58,16 @@ def test_an_empty_newer_search_replaces_and_an_older_one_does_not_return(spark,
     assert {r.search_id for r in merged.collect()} == {"a1", "b1", "c1"}
 
 
+def test_the_first_stream_batch_is_landed_while_the_table_is_made(spark, scratch, monkeypatch):
+    stored_offers(spark, [("x", '[{"id":"1"}]')]).write.parquet(f"{scratch}/flight_offers.parquet")
+    _files(spark, FIRST).coalesce(1).write.parquet(f"{scratch}/offer_responses.parquet")
+    rewrites, replace = [], MergedTable.replace
+    monkeypatch.setattr(MergedTable, "replace", lambda *a: rewrites.append(1) or replace(*a))
+    merged = streams.stream_ingest_responses(spark, scratch, out_dir=f"{scratch}/job")
+    assert _offers(merged) == [("a1", 0), ("a1", 1), ("b1", 0), ("c1", 0), ("d1", 0), ("x", 0)]
+    assert not rewrites
+
+
 @pytest.mark.parametrize("staged", [False, True])
 def test_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch, staged):
     none = stored_offers(spark, [("x", "[]")])
