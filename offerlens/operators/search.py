@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from offerlens.functions import amount
 from offerlens.operators import ordering, summary
+from offerlens.storage import partition_count
 
 # The columns that identify what was searched.
 SEARCH_VALUES = ["origin", "destination", "departure_date", "adults"]
@@ -43,8 +44,9 @@ def search_flights(offers: DataFrame, origin: str, destination: str, departure_d
         # No request values (an empty table): an empty page of the right shape.
         return ordering.page_slice(summary.summarize_offers(offers.where(F.lit(False))), page, size)
     matching = filter_offers(offers, origin, destination, departure_date, adults)
-    return ordering.page_slice(summary.summarize_offers_by_search(matching), page, size,
-                               column=sort_by, ascending=ascending)
+    # one request's offers are few, so they needn't be counted
+    summaries = summary.summarize_offers_by_search(matching, tasks=partition_count(offers.sparkSession))
+    return ordering.page_slice(summaries, page, size, column=sort_by, ascending=ascending)
 
 
 def searches(offers: DataFrame) -> DataFrame:

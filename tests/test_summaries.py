@@ -103,3 +103,9 @@ def test_searches_stay_spread_over_tasks(spark):
     offers = stored_offers(spark, [(f"s{i}", EDGE_RESPONSE) for i in range(40)])
     rows = summary.summarize_offers_by_search(offers).select("search_id", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(rows) == 40 and len({r.task for r in rows}) > 1
+
+
+def test_more_offers_are_sorted_by_more_tasks(spark, monkeypatch):
+    offers = stored_offers(spark, [(f"s{i}", EDGE_RESPONSE) for i in range(40)])
+    monkeypatch.setattr(summary, "OFFERS_PER_TASK", 10, raising=False)
+    assert summary.summarize_offers_by_search(offers).rdd.getNumPartitions() == -(-offers.count() // 10) > 8
